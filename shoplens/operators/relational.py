@@ -61,15 +61,9 @@ def lookup_offset(days: DataFrame, values: DataFrame, key: list[str], date: str,
     return found.groupBy(*key, date).agg(*pivot_aggs)
 
 
-def with_scalars(df: DataFrame, scalars: DataFrame, by: list[str] | tuple = ()) -> DataFrame:
-    """Attach per-group scalar results to every row of ``df``.
-
-    With no ``by`` the scalars are a single row and are broadcast; otherwise
-    they are joined on the group keys.
-    """
-    if by:
-        return df.join(scalars, list(by), "left")
-    return df.crossJoin(F.broadcast(scalars))
+def with_scalars(df: DataFrame, scalars: DataFrame, by: list[str]) -> DataFrame:
+    """Attach per-group scalar results (one row per ``by`` key) to every row of ``df``."""
+    return df.join(scalars, list(by), "left")
 
 
 def label_table(spark: SparkSession, labels: list, name: str, position: str) -> DataFrame:

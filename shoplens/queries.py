@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import profit
+from .plans import customers, inventory, profit, questions
+from .session import work_path
 from .sources import cleaning
-from .sources.tables import Tables
+from .sources.tables import Tables, write_table
 
 
 def _t(spark: SparkSession, root: str) -> Tables:
@@ -31,6 +32,18 @@ def _delivered_lines(t: Tables) -> DataFrame:
     return profit.delivered_lines(_typed_lines(t), _current_orders(t), t.products)
 
 
+def _traffic(t: Tables) -> DataFrame:
+    return cleaning.distinct_traffic(t.web_traffic)
+
+
+def _snapshots(t: Tables) -> DataFrame:
+    return cleaning.distinct_snapshots(t.inventory)
+
+
+def _store_series(t: Tables) -> DataFrame:
+    return cleaning.store_daily_current(t.store_daily)
+
+
 # --- clean inputs -----------------------------------------------------------
 
 def current_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -71,3 +84,143 @@ def category_pnl(spark: SparkSession, root: str) -> DataFrame:
 
 def discount_on_below_cost_lines(spark: SparkSession, root: str) -> DataFrame:
     return profit.discount_on_below_cost_lines(_delivered_lines(_t(spark, root)))
+
+
+# --- business questions -----------------------------------------------------
+
+def median_order_gap(spark: SparkSession, root: str) -> DataFrame:
+    return questions.median_order_gap(_current_orders(_t(spark, root)))
+
+
+def median_order_gap_approx(spark: SparkSession, root: str) -> DataFrame:
+    return questions.median_order_gap_approx(_current_orders(_t(spark, root)))
+
+
+def margin_by_segment(spark: SparkSession, root: str) -> DataFrame:
+    return questions.margin_by_segment(_t(spark, root).products)
+
+
+def return_reasons_by_category(spark: SparkSession, root: str, category: str = "Streetwear") -> DataFrame:
+    t = _t(spark, root)
+    return questions.return_reasons_by_category(t.order_returns, t.products, category)
+
+
+def bounce_by_source(spark: SparkSession, root: str) -> DataFrame:
+    return questions.bounce_by_source(_traffic(_t(spark, root)))
+
+
+def promo_line_share(spark: SparkSession, root: str) -> DataFrame:
+    return questions.promo_line_share(_t(spark, root).order_lines)
+
+
+def orders_per_customer_by_age(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return questions.orders_per_customer(t.customers, _current_orders(t), "age_group")
+
+
+def revenue_by_region(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return questions.revenue_by_region(_typed_lines(t), _current_orders(t), t.zip_regions)
+
+
+def payment_methods_cancelled(spark: SparkSession, root: str, status: str = "cancelled") -> DataFrame:
+    return questions.payment_methods(_current_orders(_t(spark, root)), status)
+
+
+def return_rate_by_size(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return questions.return_rate_by_size(spark, t.order_lines, t.order_returns, t.products)
+
+
+def payment_by_installments(spark: SparkSession, root: str) -> DataFrame:
+    return questions.payment_by_installments(_t(spark, root).order_payments)
+
+
+def business_questions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Answer all ten questions and write the answers table to ``out``.
+
+    Current orders are computed once and reused by the questions that need
+    them. Without ``out`` the table goes to a new folder under the session's
+    checkpoint root. Returns the written table.
+    """
+    t = _t(spark, root)
+    orders = _current_orders(t).persist()
+    results = {
+        "median_order_gap": questions.median_order_gap(orders),
+        "margin_by_segment": questions.margin_by_segment(t.products),
+        "return_reasons_by_category": questions.return_reasons_by_category(t.order_returns, t.products),
+        "bounce_by_source": questions.bounce_by_source(_traffic(t)),
+        "promo_line_share": questions.promo_line_share(t.order_lines),
+        "orders_per_customer_by_age": questions.orders_per_customer(t.customers, orders),
+        "revenue_by_region": questions.revenue_by_region(_typed_lines(t), orders, t.zip_regions),
+        "payment_methods_cancelled": questions.payment_methods(orders),
+        "return_rate_by_size": questions.return_rate_by_size(spark, t.order_lines, t.order_returns, t.products),
+        "payment_by_installments": questions.payment_by_installments(t.order_payments),
+    }
+    answers = questions.business_answers(spark, results)
+    path = out or work_path(spark, "business_questions")
+    write_table(answers.coalesce(1), path)
+    orders.unpersist()
+    return spark.read.parquet(path).orderBy("question_no")
+
+
+# --- stock diagnostics ------------------------------------------------------
+
+def phantom_inventory_rate(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.phantom_inventory_rate(_snapshots(_t(spark, root)))
+
+
+def phantom_inventory_profile(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.phantom_inventory_profile(_snapshots(_t(spark, root)))
+
+
+def promo_usage_by_stock_state(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return inventory.promo_usage_by_stock_state(spark, _delivered_lines(t), _snapshots(t))
+
+
+def segment_risk_matrix(spark: SparkSession, root: str, since: int = 2019) -> DataFrame:
+    t = _t(spark, root)
+    return inventory.segment_risk_matrix(_snapshots(t), t.products, since)
+
+
+def supply_trend(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.supply_trend(_snapshots(_t(spark, root)))
+
+
+def seasonal_stockout_map(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return inventory.seasonal_stockout_map(_snapshots(t), _store_series(t))
+
+
+def liquidation_base(spark: SparkSession, root: str, year: int = 2022) -> DataFrame:
+    t = _t(spark, root)
+    return inventory.liquidation_base(_snapshots(t), t.products, year)
+
+
+def markdown_scenarios(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.markdown_scenarios(liquidation_base(spark, root))
+
+
+def depletion_curve(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.depletion_curve(liquidation_base(spark, root))
+
+
+def overstock_capital_share(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return inventory.overstock_capital_share(_snapshots(t), t.products)
+
+
+def stock_audit_flags(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.stock_audit_flags(_snapshots(_t(spark, root)))
+
+
+# --- customer value ---------------------------------------------------------
+
+def customer_lifetime(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return customers.customer_lifetime(_current_orders(t), _typed_lines(t))
+
+
+def ltv_by_acquisition(spark: SparkSession, root: str) -> DataFrame:
+    return customers.ltv_by_acquisition(spark, customer_lifetime(spark, root))
