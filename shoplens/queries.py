@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import customers, inventory, profit, questions
+from .plans import customers, inventory, profit, questions, traffic
 from .session import work_path
 from .sources import cleaning
 from .sources.tables import Tables, write_table
@@ -224,3 +224,65 @@ def customer_lifetime(spark: SparkSession, root: str) -> DataFrame:
 
 def ltv_by_acquisition(spark: SparkSession, root: str) -> DataFrame:
     return customers.ltv_by_acquisition(spark, customer_lifetime(spark, root))
+
+
+# --- traffic and conversion -------------------------------------------------
+
+def monthly_conversion(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return traffic.monthly_conversion(_traffic(t), _current_orders(t), _store_series(t))
+
+
+def traffic_extremes(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.traffic_extremes(monthly_conversion(spark, root))
+
+
+def intent_mix(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.intent_mix(_traffic(_t(spark, root)))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.source_mix(_traffic(_t(spark, root)))
+
+
+def share_conversion_fit(spark: SparkSession, root: str, source: str = "organic_search") -> DataFrame:
+    return traffic.share_conversion_fit(source_mix(spark, root), monthly_conversion(spark, root), source)
+
+
+def channel_screen(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.channel_screen(source_mix(spark, root), monthly_conversion(spark, root))
+
+
+def intent_conversion_fit(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.intent_conversion_fit(intent_mix(spark, root), monthly_conversion(spark, root))
+
+
+def return_rate_by_purchase_month(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return traffic.return_rate_by_purchase_month(t.order_returns, _current_orders(t))
+
+
+def traffic_return_fit(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.traffic_return_fit(monthly_conversion(spark, root),
+                                      return_rate_by_purchase_month(spark, root))
+
+
+def share_year_over_year(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.share_year_over_year(_traffic(_t(spark, root)))
+
+
+def peak_share_gap(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.peak_share_gap(share_year_over_year(spark, root))
+
+
+def annual_share_trend(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.annual_share_trend(spark, _traffic(_t(spark, root)))
+
+
+def share_uplift_scenarios(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.share_uplift_scenarios(spark, source_mix(spark, root), monthly_conversion(spark, root))
+
+
+def conversion_by_year_month(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return traffic.conversion_by_year_month(_traffic(t), _current_orders(t))
