@@ -4,7 +4,7 @@
 -- traffic and inv: exact repeated rows once.
 WITH
 cur_orders AS (
-    SELECT * EXCLUDE (rn) FROM (
+    SELECT * EXCLUDE (rn) REPLACE (CAST(loaded_at AS TIMESTAMP) AS loaded_at) FROM (
         SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY loaded_at DESC) AS rn
         FROM shop_orders) WHERE rn = 1
 ),
@@ -30,7 +30,7 @@ dlines AS (
 ),
 store_series AS (
     SELECT * EXCLUDE (rn) FROM (
-        SELECT store_id, date, revenue, cogs, reported_at,
+        SELECT store_id, date, revenue, cogs, CAST(reported_at AS TIMESTAMP) AS reported_at,
             row_number() OVER (PARTITION BY store_id, date ORDER BY reported_at DESC) AS rn
         FROM store_daily) WHERE rn = 1
 ),

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import customers, inventory, profit, questions, traffic
+from .plans import customers, features, inventory, profit, questions, seasonality, traffic
 from .session import work_path
 from .sources import cleaning
 from .sources.tables import Tables, write_table
@@ -286,3 +286,86 @@ def share_uplift_scenarios(spark: SparkSession, root: str) -> DataFrame:
 def conversion_by_year_month(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return traffic.conversion_by_year_month(_traffic(t), _current_orders(t))
+
+
+# --- daily series, seasonality and features ----------------------------------
+
+STORE = "store_id"
+
+
+def daily_sales_series(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return profit.daily_sales_series(_delivered_lines(t), t.products)
+
+
+def forecast_horizon(spark: SparkSession, root: str) -> DataFrame:
+    return seasonality.forecast_horizon(_store_series(_t(spark, root)), STORE)
+
+
+def tet_offset_days(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return seasonality.tet_offset_days(spark, t.store_daily, t.holiday_calendar)
+
+
+def annual_growth(spark: SparkSession, root: str) -> DataFrame:
+    return seasonality.annual_growth(_store_series(_t(spark, root)), STORE)
+
+
+def anchor_seasonal_factors(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return seasonality.anchor_seasonal_factors(_store_series(t), t.holiday_calendar, STORE)
+
+
+def anchor_forecast(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    series = _store_series(t)
+    return seasonality.anchor_forecast(
+        seasonality.forecast_horizon(series, STORE), seasonality.annual_growth(series, STORE),
+        seasonality.anchor_seasonal_factors(series, t.holiday_calendar, STORE), t.holiday_calendar, STORE)
+
+
+def feature_seasonal_factors(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return seasonality.feature_seasonal_factors(_store_series(t), t.holiday_calendar, STORE)
+
+
+def _days_to_horizon_end(spark: SparkSession, t: Tables) -> DataFrame:
+    return seasonality.calendar_days(spark, t.store_daily, "2024-07-01")
+
+
+def calendar_features(spark: SparkSession, root: str) -> DataFrame:
+    return features.calendar_features(_days_to_horizon_end(spark, _t(spark, root)))
+
+
+def promo_day_flags(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return features.promo_day_flags(_days_to_horizon_end(spark, t), t.promotions)
+
+
+def promo_active_days(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return features.promo_active_days(_days_to_horizon_end(spark, t), t.promotions)
+
+
+def normalized_lags(spark: SparkSession, root: str) -> DataFrame:
+    series = _store_series(_t(spark, root))
+    return features.normalized_lags(series, seasonality.forecast_horizon(series, STORE), STORE)
+
+
+def _forecast_features(spark: SparkSession, t: Tables, series: DataFrame, key: str) -> DataFrame:
+    factors = seasonality.feature_seasonal_factors(series, t.holiday_calendar, key)
+    return features.forecast_features(spark, series, seasonality.forecast_horizon(series, key),
+                                      t.holiday_calendar, t.promotions, factors, key)
+
+
+def forecast_features(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return _forecast_features(spark, t, _store_series(t), STORE)
+
+
+def forecast_training_frame(spark: SparkSession, root: str) -> DataFrame:
+    return features.forecast_training_frame(_store_series(_t(spark, root)), STORE)
+
+
+def standardized_features(spark: SparkSession, root: str) -> DataFrame:
+    return features.standardized_features(forecast_features(spark, root))
