@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import customers, features, inventory, profit, questions, seasonality, traffic
+from .plans import customers, explain, features, forecast, inventory, models, profit, questions, seasonality, traffic
 from .session import work_path
 from .sources import cleaning
 from .sources.tables import Tables, write_table
@@ -369,3 +369,103 @@ def forecast_training_frame(spark: SparkSession, root: str) -> DataFrame:
 
 def standardized_features(spark: SparkSession, root: str) -> DataFrame:
     return features.standardized_features(forecast_features(spark, root))
+
+
+# --- forecast models and explanations -----------------------------------------
+
+# Tree budget of the registered forecast queries. Spark fits one tree per
+# boosting round as a chain of jobs (about half a second each on one machine),
+# so the full 1,000-round budget of ``EnsembleSpec`` is left to batch runs.
+FORECAST_SPEC = models.EnsembleSpec(n_trees=60)
+
+
+def _store_context(spark: SparkSession, root: str, spec: models.EnsembleSpec = FORECAST_SPEC):
+    t = _t(spark, root)
+    return t, forecast.prepare_forecast(spark, _store_series(t), t.holiday_calendar, t.promotions, STORE,
+                                        spec, cache_token=f"stores:{root}")
+
+
+def _single_member(spark: SparkSession, root: str, member: str) -> DataFrame:
+    _, ctx = _store_context(spark, root)
+    return forecast.member_forecasts(ctx, [member]).select(STORE, "date", "measure", "prediction")
+
+
+def boosted_tree_forecaster(spark: SparkSession, root: str) -> DataFrame:
+    return _single_member(spark, root, "boosted")
+
+
+def tweedie_forecaster(spark: SparkSession, root: str) -> DataFrame:
+    return _single_member(spark, root, "tweedie")
+
+
+def huber_forecaster(spark: SparkSession, root: str) -> DataFrame:
+    return _single_member(spark, root, "huber")
+
+
+def log_boosted_forecaster(spark: SparkSession, root: str) -> DataFrame:
+    return _single_member(spark, root, "log_boosted")
+
+
+def sqrt_boosted_forecaster(spark: SparkSession, root: str) -> DataFrame:
+    return _single_member(spark, root, "sqrt_boosted")
+
+
+def interaction_forecasters(spark: SparkSession, root: str) -> DataFrame:
+    _, ctx = _store_context(spark, root)
+    return forecast.member_forecasts(ctx, ["dense_small", "dense_large"]).select(
+        STORE, "date", "measure", "member", "prediction")
+
+
+def ensemble_forecast(spark: SparkSession, root: str) -> DataFrame:
+    _, ctx = _store_context(spark, root)
+    return forecast.ensemble(ctx)
+
+
+def calibrated_forecast(spark: SparkSession, root: str) -> DataFrame:
+    t, ctx = _store_context(spark, root)
+    return forecast.calibrated(ctx, t.holiday_calendar)
+
+
+def holdout_metrics(spark: SparkSession, root: str) -> DataFrame:
+    _, ctx = _store_context(spark, root)
+    return forecast.holdout(ctx)
+
+
+def tree_feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    _, ctx = _store_context(spark, root)
+    return explain.tree_importance(spark, ctx.ensemble)
+
+
+def shapley_attributions(spark: SparkSession, root: str) -> DataFrame:
+    _, ctx = _store_context(spark, root)
+    return explain.shapley_attributions(ctx.ensemble)
+
+
+def attribution_summary(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Summary of the attributions; writes each top feature's dependence table to ``out``."""
+    _, ctx = _store_context(spark, root)
+    atts = explain.shapley_attributions(ctx.ensemble).checkpoint()
+    summary = explain.attribution_summary(atts)
+    path = out or work_path(spark, "attribution_dependence")
+    write_table(explain.top_feature_dependence(atts, summary, STORE), path)
+    return summary
+
+
+def permutation_importance(spark: SparkSession, root: str) -> DataFrame:
+    _, ctx = _store_context(spark, root)
+    return explain.permutation_importance(ctx.ensemble)
+
+
+def daily_forecast(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t = _t(spark, root)
+    return forecast.run_daily_forecast(spark, _store_series(t), t.holiday_calendar, t.promotions, STORE,
+                                       out or work_path(spark, "daily_forecast"), FORECAST_SPEC,
+                                       cache_token=f"stores:{root}")
+
+
+def daily_forecast_by_category(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t = _t(spark, root)
+    series = profit.daily_sales_series(_delivered_lines(t), t.products)
+    return forecast.run_daily_forecast(spark, series, t.holiday_calendar, t.promotions, "category",
+                                       out or work_path(spark, "daily_forecast_by_category"), FORECAST_SPEC,
+                                       cache_token=f"categories:{root}")
