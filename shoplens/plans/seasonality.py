@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import weekday
+from .inventory import trend_with_projection
 
 MEASURES = ["revenue", "cogs"]
 
@@ -183,3 +184,16 @@ def feature_seasonal_factors(series: DataFrame, holidays: DataFrame, key: str,
                                    null_int.alias("k2"), F.col("df").alias("factor")))
             .unionByName(md.select(key, F.lit("month_day").alias("kind"), F.col("m").cast("int").alias("k1"),
                                    F.col("dd").cast("int").alias("k2"), F.col("mf").alias("factor"))))
+
+
+def revenue_trend(series: DataFrame, key: str, since: int = 2016, horizon: int = 3) -> DataFrame:
+    """Yearly revenue per key, a least-squares line fitted from ``since`` and a projection.
+
+    Every actual year gets the fitted value (also years before ``since``);
+    ``horizon`` years after the key's last year are projected with a null
+    revenue.
+    """
+    yearly = series.groupBy(key, F.year("date").alias("year")).agg(F.sum("revenue").alias("revenue"))
+    rows = trend_with_projection(yearly, "revenue", [key], horizon, since=since)
+    return rows.select(key, F.col("year").cast("int"), "kind", F.col("actual").alias("revenue"), "fitted",
+                       "slope", "intercept", "r2")

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import customers, explain, features, forecast, inventory, models, profit, questions, seasonality, traffic
+from .plans import (customers, explain, features, forecast, inventory, models, profit, questions, reports,
+                    seasonality, traffic)
 from .session import work_path
-from .sources import cleaning
+from .sources import cleaning, ingest
 from .sources.tables import Tables, write_table
+from .streaming import upsert
 
 
 def _t(spark: SparkSession, root: str) -> Tables:
@@ -44,18 +46,46 @@ def _store_series(t: Tables) -> DataFrame:
     return cleaning.store_daily_current(t.store_daily)
 
 
-# --- clean inputs -----------------------------------------------------------
+# --- clean inputs and ingestion --------------------------------------------
+
+def current_orders(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Merge the order feed into the current-orders table (an upsert by order id)."""
+    t = _t(spark, root)
+    return ingest.merge_current_orders(spark, t.shop_orders, table or work_path(spark, "current_orders"))
+
+
+def typed_order_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write typed order lines and the quarantine of bad rows; return the typed lines."""
+    return ingest.type_order_lines(_t(spark, root).order_lines, out or work_path(spark, "typed_order_lines"))
+
+
+def store_daily_current(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Merge store reports into the valid ledger (an upsert by store and day)."""
+    t = _t(spark, root)
+    return ingest.merge_store_ledger(spark, t.store_daily, table or work_path(spark, "store_daily_current"))
 
-def current_orders(spark: SparkSession, root: str) -> DataFrame:
-    return _current_orders(_t(spark, root))
 
+def orders_feed_stream(spark: SparkSession, root: str, table: str | None = None,
+                       checkpoint: str | None = None) -> DataFrame:
+    """Consume the order feed as a stream into the current-orders table."""
+    base = work_path(spark, "orders_feed_stream")
+    source, folder = upsert.table_source(root, "shop_orders")
+    return upsert.orders_feed_stream(spark, source, table or f"{base}/table", checkpoint or f"{base}/checkpoint",
+                                     base_path=folder)
 
-def typed_order_lines(spark: SparkSession, root: str) -> DataFrame:
-    return _typed_lines(_t(spark, root))
 
+def store_daily_stream(spark: SparkSession, root: str, table: str | None = None,
+                       checkpoint: str | None = None) -> DataFrame:
+    """Consume store reports as a stream into the valid ledger."""
+    base = work_path(spark, "store_daily_stream")
+    source, folder = upsert.table_source(root, "store_daily")
+    return upsert.store_daily_stream(spark, source, table or f"{base}/table", checkpoint or f"{base}/checkpoint",
+                                     base_path=folder)
 
-def store_daily_current(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.store_daily_current(_t(spark, root).store_daily)
+
+def table_profile(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return ingest.table_profile(spark, {name: getattr(t, name) for name, _ in ingest.PROFILE_TABLES})
 
 
 # --- profit and pricing -----------------------------------------------------
@@ -469,3 +499,31 @@ def daily_forecast_by_category(spark: SparkSession, root: str, out: str | None =
     return forecast.run_daily_forecast(spark, series, t.holiday_calendar, t.promotions, "category",
                                        out or work_path(spark, "daily_forecast_by_category"), FORECAST_SPEC,
                                        cache_token=f"categories:{root}")
+
+
+# --- whole diagnostic jobs ----------------------------------------------------
+
+def revenue_trend(spark: SparkSession, root: str) -> DataFrame:
+    return seasonality.revenue_trend(_store_series(_t(spark, root)), STORE)
+
+
+def profit_chain_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Run every profit, pricing, stock and customer-value analysis and write each as a table.
+
+    Current orders and typed lines are built once, checkpointed and shared.
+    """
+    t = _t(spark, root)
+    orders = _current_orders(t).checkpoint()
+    lines = _typed_lines(t).checkpoint()
+    analyses = reports.profit_chain_analyses(spark, t, orders, lines, _snapshots(t).checkpoint(),
+                                             _store_series(t).checkpoint())
+    return reports.write_all(spark, out or work_path(spark, "profit_chain_report"), analyses)
+
+
+def traffic_conversion_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Run every traffic, conversion and channel analysis and write each as a table."""
+    t = _t(spark, root)
+    analyses = reports.traffic_conversion_analyses(spark, t, _traffic(t).checkpoint(),
+                                                   _current_orders(t).checkpoint(),
+                                                   _store_series(t).checkpoint())
+    return reports.write_all(spark, out or work_path(spark, "traffic_conversion_report"), analyses)
