@@ -27,13 +27,20 @@ def order_gap_histogram(orders: DataFrame) -> DataFrame:
     calendar day, so even a guest account holding a large share of all orders
     stays bounded by the number of days in the calendar.
     """
+    per_day = _gaps_per_day(orders)
+    contributions = F.array(
+        F.struct(F.col("gap").alias("gap"), F.when(F.col("gap").isNotNull(), F.lit(1)).otherwise(F.lit(0))
+                 .cast("bigint").alias("w")),
+        F.struct(F.lit(0).alias("gap"), (F.col("n") - 1).cast("bigint").alias("w")))
+    parts = per_day.select(F.inline(contributions)).where(F.col("w") > 0)
+    return parts.groupBy("gap").agg(F.sum("w").alias("gaps"))
+
+
+def _gaps_per_day(orders: DataFrame) -> DataFrame:
+    """(customer, order date, orders that day, days since the customer's previous order date)."""
     per_day = orders.groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("customer_id").orderBy("order_date")
-    prev = F.lag("order_date").over(w)
-    per_day = per_day.withColumn("gap", F.datediff(F.col("order_date"), prev))
-    day_gaps = per_day.where(F.col("gap").isNotNull()).select("gap", F.lit(1).cast("bigint").alias("w"))
-    same_day = per_day.where(F.col("n") > 1).select(F.lit(0).alias("gap"), (F.col("n") - 1).alias("w"))
-    return day_gaps.unionByName(same_day).groupBy("gap").agg(F.sum("w").alias("gaps"))
+    return per_day.withColumn("gap", F.datediff(F.col("order_date"), F.lag("order_date").over(w)))
 
 
 def median_from_histogram(hist: DataFrame, value: str, weight: str) -> DataFrame:
@@ -71,13 +78,10 @@ def median_order_gap_approx(orders: DataFrame, accuracy: int = 10000) -> DataFra
     result's rank is within 0.01% of the middle, and it is always one of the
     gaps. The gap count is exact.
     """
-    per_day = orders.groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("customer_id").orderBy("order_date")
-    per_day = per_day.withColumn("gap", F.datediff(F.col("order_date"), F.lag("order_date").over(w)))
-    day_gaps = per_day.where(F.col("gap").isNotNull()).select("gap")
-    zeros = (per_day.where(F.col("n") > 1)
-             .select(F.explode(F.array_repeat(F.lit(0), (F.col("n") - 1).cast("int"))).alias("gap")))
-    gaps = day_gaps.unionByName(zeros)
+    per_day = _gaps_per_day(orders)
+    one_gap = F.when(F.col("gap").isNotNull(), F.array(F.col("gap"))).otherwise(F.array().cast("array<int>"))
+    gaps = per_day.select(F.explode(F.concat(one_gap, F.array_repeat(F.lit(0), (F.col("n") - 1).cast("int"))))
+                          .alias("gap"))
     return gaps.agg(
         F.count(F.lit(1)).cast("bigint").alias("gap_count"),
         F.percentile_approx("gap", 0.5, accuracy).cast("double").alias("median_gap_days"))

@@ -22,8 +22,8 @@ def _t(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 
 
-def _current_orders(t: Tables) -> DataFrame:
-    return cleaning.current_orders(t.shop_orders)
+def _current_orders(t: Tables, *columns: str) -> DataFrame:
+    return cleaning.current_orders(t.shop_orders, list(columns) if columns else None)
 
 
 def _typed_lines(t: Tables) -> DataFrame:
@@ -31,7 +31,7 @@ def _typed_lines(t: Tables) -> DataFrame:
 
 
 def _delivered_lines(t: Tables) -> DataFrame:
-    return profit.delivered_lines(_typed_lines(t), _current_orders(t), t.products)
+    return profit.delivered_lines(_typed_lines(t), _current_orders(t, "order_date", "order_status"), t.products)
 
 
 def _traffic(t: Tables) -> DataFrame:
@@ -119,11 +119,11 @@ def discount_on_below_cost_lines(spark: SparkSession, root: str) -> DataFrame:
 # --- business questions -----------------------------------------------------
 
 def median_order_gap(spark: SparkSession, root: str) -> DataFrame:
-    return questions.median_order_gap(_current_orders(_t(spark, root)))
+    return questions.median_order_gap(_current_orders(_t(spark, root), "customer_id", "order_date"))
 
 
 def median_order_gap_approx(spark: SparkSession, root: str) -> DataFrame:
-    return questions.median_order_gap_approx(_current_orders(_t(spark, root)))
+    return questions.median_order_gap_approx(_current_orders(_t(spark, root), "customer_id", "order_date"))
 
 
 def margin_by_segment(spark: SparkSession, root: str) -> DataFrame:
@@ -145,16 +145,16 @@ def promo_line_share(spark: SparkSession, root: str) -> DataFrame:
 
 def orders_per_customer_by_age(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return questions.orders_per_customer(t.customers, _current_orders(t), "age_group")
+    return questions.orders_per_customer(t.customers, _current_orders(t, "customer_id"), "age_group")
 
 
 def revenue_by_region(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return questions.revenue_by_region(_typed_lines(t), _current_orders(t), t.zip_regions)
+    return questions.revenue_by_region(_typed_lines(t), _current_orders(t, "zip"), t.zip_regions)
 
 
 def payment_methods_cancelled(spark: SparkSession, root: str, status: str = "cancelled") -> DataFrame:
-    return questions.payment_methods(_current_orders(_t(spark, root)), status)
+    return questions.payment_methods(_current_orders(_t(spark, root), "order_status", "payment_method"), status)
 
 
 def return_rate_by_size(spark: SparkSession, root: str) -> DataFrame:
@@ -249,7 +249,7 @@ def stock_audit_flags(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_lifetime(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return customers.customer_lifetime(_current_orders(t), _typed_lines(t))
+    return customers.customer_lifetime(_current_orders(t, "customer_id", "order_date", "order_status"), _typed_lines(t))
 
 
 def ltv_by_acquisition(spark: SparkSession, root: str) -> DataFrame:
@@ -260,7 +260,7 @@ def ltv_by_acquisition(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_conversion(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return traffic.monthly_conversion(_traffic(t), _current_orders(t), _store_series(t))
+    return traffic.monthly_conversion(_traffic(t), _current_orders(t, "order_date", "order_status"), _store_series(t))
 
 
 def traffic_extremes(spark: SparkSession, root: str) -> DataFrame:
@@ -289,7 +289,7 @@ def intent_conversion_fit(spark: SparkSession, root: str) -> DataFrame:
 
 def return_rate_by_purchase_month(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return traffic.return_rate_by_purchase_month(t.order_returns, _current_orders(t))
+    return traffic.return_rate_by_purchase_month(t.order_returns, _current_orders(t, "order_date", "order_status"))
 
 
 def traffic_return_fit(spark: SparkSession, root: str) -> DataFrame:
@@ -315,7 +315,7 @@ def share_uplift_scenarios(spark: SparkSession, root: str) -> DataFrame:
 
 def conversion_by_year_month(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return traffic.conversion_by_year_month(_traffic(t), _current_orders(t))
+    return traffic.conversion_by_year_month(_traffic(t), _current_orders(t, "order_date", "order_status"))
 
 
 # --- daily series, seasonality and features ----------------------------------

@@ -39,9 +39,15 @@ def latest_version(df: DataFrame, keys: list[str], version: str, columns: list[s
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in payload]).select(*columns)
 
 
-def current_orders(shop_orders: DataFrame) -> DataFrame:
-    """One current row per order id: the version with the greatest ``loaded_at``."""
-    return latest_version(shop_orders, ["order_id"], "loaded_at", ORDER_COLUMNS)
+def current_orders(shop_orders: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One current row per order id: the version with the greatest ``loaded_at``.
+
+    ``columns`` limits the carried columns to what a caller needs (the winner
+    is chosen by ``loaded_at`` alone, so pruning never changes which version
+    wins); the shuffle then moves only those columns.
+    """
+    cols = ORDER_COLUMNS if columns is None else list(dict.fromkeys(["order_id", *columns, "loaded_at"]))
+    return latest_version(shop_orders, ["order_id"], "loaded_at", cols)
 
 
 def typed_order_lines(order_lines: DataFrame) -> DataFrame:
