@@ -97,3 +97,30 @@ def unpivot_measures(df: DataFrame, ids: list[str], measures: list[str],
                      name: str = "measure", value: str = "value") -> DataFrame:
     """Long form (ids, measure, value) of several measure columns."""
     return df.unpivot(ids, measures, name, value)
+
+
+def map_values(col: Column | str, mapping: dict) -> Column:
+    """Recode values through a dictionary; unmapped values become null."""
+    pairs = []
+    for k, v in mapping.items():
+        pairs += [F.lit(k), F.lit(v)]
+    return F.try_element_at(F.create_map(*pairs), F.col(col) if isinstance(col, str) else col)
+
+
+def running_total(df: DataFrame, value: str, order: list[Column], name: str = "running_total",
+                  by: list[str] | tuple = ()) -> DataFrame:
+    """Cumulative sum of ``value`` in ``order`` (within ``by`` groups when given)."""
+    w = (Window.partitionBy(*by) if by else Window.partitionBy()).orderBy(*order)
+    return df.withColumn(name, F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+
+
+def pct_change(df: DataFrame, value: str, order: str, by: list[str] | tuple = (), name: str = "pct_change"):
+    """value / previous value - 1 in ``order``; null for the first row or a zero previous value."""
+    w = (Window.partitionBy(*by) if by else Window.partitionBy()).orderBy(order)
+    prev = F.lag(value).over(w)
+    return df.withColumn(name, F.try_divide(F.col(value), F.when(prev != 0, prev)) - 1)
+
+
+def normalize_by_mean(df: DataFrame, value: str, by: list[str], name: str = "norm") -> DataFrame:
+    """value over the mean of its ``by`` group."""
+    return df.withColumn(name, F.try_divide(F.col(value), F.avg(value).over(Window.partitionBy(*by))))

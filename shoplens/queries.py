@@ -59,6 +59,11 @@ def typed_order_lines(spark: SparkSession, root: str, out: str | None = None) ->
     return ingest.type_order_lines(_t(spark, root).order_lines, out or work_path(spark, "typed_order_lines"))
 
 
+def quarantined_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Raw order lines with at least one unparseable number, kept with their raw text."""
+    return cleaning.quarantined_order_lines(_t(spark, root).order_lines)
+
+
 def store_daily_current(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Merge store reports into the valid ledger (an upsert by store and day)."""
     t = _t(spark, root)
