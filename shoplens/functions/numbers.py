@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]*)?$"
 
 
+# White-space characters removed from both ends of text fields.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_ws(col: Column | str) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(F.col(col) if isinstance(col, str) else col, r"^\s+|\s+$", "")
+    return F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(WHITE_SPACE))
 
 
 def parse_plain_decimal(col: Column | str) -> Column:

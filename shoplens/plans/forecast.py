@@ -33,6 +33,13 @@ class ForecastContext:
     training_frame: DataFrame
     standardized: DataFrame
     ensemble: models.FittedEnsemble
+    _predictions: DataFrame | None = None
+
+    def predictions(self) -> DataFrame:
+        """Every member's predictions on holdout and horizon days, checkpointed once."""
+        if self._predictions is None:
+            self._predictions = models.member_predictions(self.ensemble).checkpoint()
+        return self._predictions
 
 
 _CACHE: dict = {}
@@ -70,11 +77,11 @@ def prepare_forecast(spark: SparkSession, series: DataFrame, holidays: DataFrame
 
 
 def member_forecasts(ctx: ForecastContext, members: list[str]) -> DataFrame:
-    return models.member_predictions(ctx.ensemble, members=members)
+    return ctx.predictions().where(F.col("member").isin(members))
 
 
 def ensemble(ctx: ForecastContext, uplift: float = 1.12) -> DataFrame:
-    preds = models.member_predictions(ctx.ensemble)
+    preds = ctx.predictions()
     return models.ensemble_forecast(preds, ctx.series, ctx.key, uplift, ctx.ensemble.spec.holdout_year)
 
 

@@ -22,6 +22,7 @@ mean into money with the base-year level and the yearly uplift.
 from __future__ import annotations
 
 import threading
+import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -72,6 +73,7 @@ class FittedEnsemble:
     train: DataFrame
     scaling: dict
     models: dict = field(default_factory=dict)
+    fit_seconds: dict = field(default_factory=dict)
 
     def model(self, measure: str, member: str):
         return self.models[(measure, member)]
@@ -154,6 +156,7 @@ def fit_ensemble(features: DataFrame, training_frame: DataFrame, standardized: D
 
     def run(task):
         m, member = task
+        started = time.perf_counter()
         d = prepared[m]
         train = d.where(~F.col("is_validation"))
         label = _label(m)
@@ -176,6 +179,7 @@ def fit_ensemble(features: DataFrame, training_frame: DataFrame, standardized: D
                                 regParam=1e-4, seed=spec.seed).fit(train)
         with lock:
             ens.models[(m, member)] = model
+            ens.fit_seconds[(m, member)] = round(time.perf_counter() - started, 2)
 
     tasks = [(m, member) for m in MEASURES for member in MEMBERS]
     with ThreadPoolExecutor(max_workers=spec.parallelism) as pool:

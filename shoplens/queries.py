@@ -408,10 +408,11 @@ def standardized_features(spark: SparkSession, root: str) -> DataFrame:
 
 # --- forecast models and explanations -----------------------------------------
 
-# Tree budget of the registered forecast queries. Spark fits one tree per
-# boosting round as a chain of jobs (about half a second each on one machine),
-# so the full 1,000-round budget of ``EnsembleSpec`` is left to batch runs.
-FORECAST_SPEC = models.EnsembleSpec(n_trees=60)
+# Training budget of the registered forecast queries. Spark fits one tree per
+# boosting round and one factorisation-machine step per iteration, each a
+# chain of jobs (about a third of a second on one machine), so the full
+# budgets of ``EnsembleSpec`` (1,000 trees, 200 steps) are left to batch runs.
+FORECAST_SPEC = models.EnsembleSpec(n_trees=60, fm_iterations=60, fm_step=0.03)
 
 
 def _store_context(spark: SparkSession, root: str, spec: models.EnsembleSpec = FORECAST_SPEC):
