@@ -21,7 +21,7 @@ agg AS (
            CASE WHEN n >= 3 AND sxx > 0 AND syy > 0 THEN greatest(least(sxy / sqrt(sxx * syy), 1.0), -1.0) END AS r
     FROM agg
 ), fit AS (
-    SELECT traffic_source, n, r,
+    SELECT traffic_source, CAST(n AS BIGINT) AS n, r,
         CASE WHEN r IS NULL THEN NULL WHEN abs(r) >= 1 THEN 0.0
              WHEN (n - 2) % 2 = 0 THEN 1 - abs(r) * coalesce(list_sum(list_transform(range(CAST((n - 2) // 2 AS BIGINT)),
                   lambda k: exp(k * ln(1 - r * r) + lgamma(2 * k + 1) - 2 * lgamma(k + 1) - k * ln(4)))), 0)

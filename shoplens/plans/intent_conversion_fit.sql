@@ -30,7 +30,7 @@ pairs AS (
            CASE WHEN n >= 3 AND sxx > 0 AND syy > 0 THEN ay - sxy / sxx * ax END AS intercept
     FROM agg
 ), fit AS (
-    SELECT n, r, slope, intercept,
+    SELECT CAST(n AS BIGINT) AS n, r, slope, intercept,
         CASE WHEN r IS NULL THEN NULL WHEN abs(r) >= 1 THEN 0.0
              WHEN (n - 2) % 2 = 0 THEN 1 - abs(r) * coalesce(list_sum(list_transform(range(CAST((n - 2) // 2 AS BIGINT)),
                   lambda k: exp(k * ln(1 - r * r) + lgamma(2 * k + 1) - 2 * lgamma(k + 1) - k * ln(4)))), 0)

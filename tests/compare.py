@@ -12,14 +12,28 @@ import pandas as pd
 from shoplens.sources.schemas import TABLE_NAMES
 
 
-def duckdb_result(root: str, sql: str) -> pd.DataFrame:
+DUCK_TO_SPARK = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string",
+                 "DATE": "date", "TIMESTAMP": "timestamp", "BOOLEAN": "boolean"}
+
+
+def duckdb_types(root: str, sql: str) -> list[str]:
+    """Column types of the DuckDB result, as Spark type names."""
+    con = _connect(root)
+    return [DUCK_TO_SPARK.get(str(t), str(t)) for t in con.sql(sql).types]
+
+
+def _connect(root: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLE_NAMES:
         path = os.path.join(root, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    return con
+
+
+def duckdb_result(root: str, sql: str) -> pd.DataFrame:
+    return _connect(root).execute(sql).df()
 
 
 def _norm(v):
