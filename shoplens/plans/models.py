@@ -5,7 +5,7 @@ year-normalised label of every series key pooled together; the normalised
 target makes series of different size comparable. Members:
 
 * ``boosted``: gradient-boosted trees, squared loss, early stopping on the
-  holdout year (Spark stops at the first round without improvement).
+  holdout year after ``patience`` rounds without improvement.
 * ``tweedie``: a generalised linear model minimising Tweedie deviance
   (variance power 1.5, log link) on the standardised dense features.
 * ``huber``: a linear model minimising Huber loss with a fixed threshold,
@@ -50,6 +50,7 @@ class EnsembleSpec:
 
     n_trees: int = 1000
     learning_rate: float = 0.03
+    patience: int = 50
     max_depth: int = 5
     min_instances_per_node: int = 20
     huber_delta: float = 0.9
@@ -107,13 +108,39 @@ def scaling_table(standardized: DataFrame) -> dict:
     return out
 
 
-def _gbt(spec: EnsembleSpec, label: str, validate: bool) -> GBTRegressor:
-    params = dict(featuresCol="tree_x", labelCol=label, maxIter=spec.n_trees, stepSize=spec.learning_rate,
-                  maxDepth=spec.max_depth, minInstancesPerNode=spec.min_instances_per_node,
-                  lossType="squared", seed=spec.seed, subsamplingRate=1.0)
-    if validate:
-        params.update(validationIndicatorCol="is_validation", validationTol=0.0)
-    return GBTRegressor(**params)
+def _gbt(spec: EnsembleSpec, label: str, n_trees: int | None = None) -> GBTRegressor:
+    return GBTRegressor(featuresCol="tree_x", labelCol=label, maxIter=n_trees or spec.n_trees,
+                        stepSize=spec.learning_rate, maxDepth=spec.max_depth,
+                        minInstancesPerNode=spec.min_instances_per_node, lossType="squared",
+                        seed=spec.seed, subsamplingRate=1.0)
+
+
+def best_round(errors: list[float], patience: int) -> int:
+    """Number of rounds to keep: the best holdout round, stopping after ``patience`` rounds without gain."""
+    best, best_at = float("inf"), 0
+    for i, err in enumerate(errors):
+        if err < best:
+            best, best_at = err, i
+        elif i - best_at >= patience:
+            break
+    return best_at + 1
+
+
+def _fit_early_stopped(spec: EnsembleSpec, label: str, train: DataFrame, holdout: DataFrame):
+    """Boosted trees with early stopping on the holdout rows.
+
+    All rounds are fitted on the training rows; the holdout loss after every
+    round comes from one ``evaluateEachIteration`` pass. Training stops
+    ``patience`` rounds after the best round, and the model keeps the trees up
+    to the best round (refitted with that many rounds, which gives the same
+    trees because tree building is deterministic without subsampling).
+    """
+    model = _gbt(spec, label).fit(train)
+    errors = model.evaluateEachIteration(holdout, "squared")
+    keep = best_round(list(errors), spec.patience)
+    if keep < model.getNumTrees:
+        model = _gbt(spec, label, keep).fit(train)
+    return model
 
 
 def _fit_huber(df: DataFrame, label: str, spec: EnsembleSpec):
@@ -161,11 +188,11 @@ def fit_ensemble(features: DataFrame, training_frame: DataFrame, standardized: D
         train = d.where(~F.col("is_validation"))
         label = _label(m)
         if member == "boosted":
-            model = _gbt(spec, label, validate=True).fit(d)
+            model = _fit_early_stopped(spec, label, train, d.where(F.col("is_validation")))
         elif member == "log_boosted":
-            model = _gbt(spec, "log_label", validate=False).fit(train)
+            model = _gbt(spec, "log_label").fit(train)
         elif member == "sqrt_boosted":
-            model = _gbt(spec, "sqrt_label", validate=False).fit(train)
+            model = _gbt(spec, "sqrt_label").fit(train)
         elif member == "tweedie":
             model = GeneralizedLinearRegression(
                 featuresCol="dense_x", labelCol=label, family="tweedie", variancePower=1.5, linkPower=0.0,

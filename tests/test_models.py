@@ -109,3 +109,10 @@ def test_forecast_job_writes_csv(spark, ctx, tmp_path):
     assert result.count() == 548 * series.select("store_id").distinct().count()
     header = open(next((tmp_path / "job" / "forecast").glob("part-*.csv"))).readline().strip()
     assert header == "store_id,Date,Revenue,COGS"
+
+
+def test_best_round_patience():
+    errors = [5, 4, 3, 3.5, 3.6, 3.7, 2.9, 3.0, 3.1, 3.2]
+    assert models.best_round(errors, 3) == 3
+    assert models.best_round(errors, 10) == 7
+    assert models.best_round([1.0], 50) == 1
