@@ -44,8 +44,3 @@ def cyclical_features(month: Column | str = "month", wday: Column | str = "weekd
         "dw_s": F.sin(two_pi * wday / 7), "dw_c": F.cos(two_pi * wday / 7),
         "dm_s": F.sin(two_pi * day / 31), "dm_c": F.cos(two_pi * day / 31),
     }
-
-
-def day_range(spark, start: Column | str, end: Column | str, name: str = "date"):
-    """One row per calendar day between two date expressions, both included."""
-    return spark.range(1).select(F.explode(F.sequence(_c(start), _c(end))).alias(name))

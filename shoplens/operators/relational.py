@@ -61,9 +61,13 @@ def lookup_offset(days: DataFrame, values: DataFrame, key: list[str], date: str,
     return found.groupBy(*key, date).agg(*pivot_aggs)
 
 
-def with_scalars(df: DataFrame, scalars: DataFrame, by: list[str]) -> DataFrame:
-    """Attach per-group scalar results (one row per ``by`` key) to every row of ``df``."""
-    return df.join(scalars, list(by), "left")
+def attach_row(df: DataFrame, row: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row result (a global aggregate) to every row.
+
+    The one-row side is broadcast; its size is one row by construction.
+    """
+    return (df.withColumn("_g", F.lit(0))
+            .join(F.broadcast(row.withColumn("_g", F.lit(0))), "_g", "left").drop("_g"))
 
 
 def label_table(spark: SparkSession, labels: list, name: str, position: str) -> DataFrame:
@@ -88,17 +92,6 @@ def exists_in_range(days: DataFrame, ranges: DataFrame, date: str, start: str, e
     return days.join(spans.distinct(), date, "left_semi")
 
 
-def seeded_order(seed: int, *cols: str) -> Column:
-    """A deterministic pseudo-random sort key from a seed and key columns."""
-    return F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
-
-
-def unpivot_measures(df: DataFrame, ids: list[str], measures: list[str],
-                     name: str = "measure", value: str = "value") -> DataFrame:
-    """Long form (ids, measure, value) of several measure columns."""
-    return df.unpivot(ids, measures, name, value)
-
-
 def map_values(col: Column | str, mapping: dict) -> Column:
     """Recode values through a dictionary; unmapped values become null."""
     pairs = []

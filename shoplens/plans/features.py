@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import cyclical_features, date_parts, payday_features
 from ..operators.relational import lookup_offset
-from .seasonality import calendar_days, forecast_horizon, tet_offset
+from .seasonality import calendar_days, tet_offset
 
 LAGS = (364, 371, 728)
 BASE_FEATURES = ["tet", "yr", "is_promo", "tf", "df", "mf", "d1", "d15", "payday_dow"]

@@ -13,11 +13,9 @@ from pyspark.sql import functions as F
 
 from ..operators.relational import rank_rows
 
-DELIVERED_LINE_COLUMNS = ["order_id", "product_id", "order_date", "order_year", "order_month",
-                          "quantity", "unit_price", "discount_amount", "promo_id", "cogs"]
-
 
 def line_amount() -> F.Column:
+    """unit_price * quantity, null when either is null."""
     return F.col("unit_price") * F.col("quantity")
 
 
@@ -62,6 +60,7 @@ def pnl_waterfall(lines: DataFrame) -> DataFrame:
     g, d, c = F.col("gross_revenue"), F.col("discount"), F.col("cogs")
     n = g - d
     p = n - c
+
     def step(no, name, amount, base, height):
         return F.struct(F.lit(no).alias("step_no"), F.lit(name).alias("step"),
                         amount.alias("amount"), base.alias("base"), height.alias("height"))
@@ -157,8 +156,7 @@ def daily_sales_series(lines: DataFrame, products: DataFrame) -> DataFrame:
     best seller is combined map-side; lines of unknown products are dropped.
     """
     per_product = lines.groupBy("product_id", "order_date").agg(
-        F.sum(line_amount()).alias("rev"), F.sum("quantity").alias("qty"),
-        F.count(F.lit(1)).alias("n"),
+        F.sum(line_amount()).alias("rev"), F.count(F.lit(1)).alias("n"),
         F.sum(F.col("cogs") * F.col("quantity")).alias("cost"))
     joined = per_product.join(products.select("product_id", "category"), "product_id", "inner")
     t = joined.groupBy("category", F.col("order_date").alias("date")).agg(

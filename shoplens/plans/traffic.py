@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.stats import linear_fit, pearson_test
-from ..operators.relational import rank_rows
+from ..operators.relational import attach_row, rank_rows
 
 # Traffic sources grouped by purchase intent; any other source is left out.
 HIGH_INTENT = ["organic_search", "direct", "email_campaign"]
@@ -22,12 +22,6 @@ PEAK_MONTHS = [4, 5, 6]
 SHARE_TARGETS = [30.0, 32.0, 34.0]
 
 
-def attach_row(df: DataFrame, row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row result (a global aggregate) to every row."""
-    return (df.withColumn("_g", F.lit(0))
-            .join(F.broadcast(row.withColumn("_g", F.lit(0))), "_g", "left").drop("_g"))
-
-
 def monthly_sessions(traffic: DataFrame) -> DataFrame:
     return traffic.groupBy(F.month("date").alias("month")).agg(F.sum("sessions").alias("sessions"))
 

@@ -23,8 +23,6 @@ from ..functions.numbers import parse_plain_decimal
 ORDER_COLUMNS = ["order_id", "customer_id", "order_date", "order_status", "payment_method",
                  "device_type", "order_source", "zip", "loaded_at"]
 LINE_NUMBERS = ["quantity", "unit_price", "discount_amount"]
-TYPED_LINE_COLUMNS = ["order_id", "product_id", "quantity", "unit_price", "discount_amount",
-                      "promo_id", "promo_id_2", "bad_fields"]
 STORE_COLUMNS = ["store_id", "date", "revenue", "cogs", "reported_at"]
 
 
@@ -92,8 +90,3 @@ def distinct_traffic(web_traffic: DataFrame, columns: list[str] | None = None) -
     key = ["date", "traffic_source"]
     cols = list(dict.fromkeys(key + (columns or web_traffic.columns)))
     return web_traffic.select(*cols).dropDuplicates(key)
-
-
-def delivered_orders(orders: DataFrame, status: str = "delivered") -> DataFrame:
-    """Current orders whose status equals ``status`` exactly."""
-    return orders.where(F.col("order_status") == F.lit(status))

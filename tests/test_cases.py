@@ -151,3 +151,9 @@ def test_calibration_rescales_to_anchor_mean(spark):
     horizon = fc.select("store_id", "date")
     got = [r.revenue for r in models.calibrate(fc, anchor, horizon, "store_id").orderBy("date").collect()]
     assert got == pytest.approx([2.0, 4.0, 6.0])
+
+
+def test_coerce_numeric_nulls_junk(spark):
+    from shoplens.functions.numbers import coerce_numeric
+    df = spark.createDataFrame([("abc",), ("",), ("2.5",)], "v string")
+    assert [r.v for r in coerce_numeric(df, ["v"]).collect()] == [None, None, 2.5]
