@@ -164,3 +164,28 @@ def daily_sales_series(lines: DataFrame, products: DataFrame) -> DataFrame:
         F.coalesce(F.sum("cost"), F.lit(0.0)).alias("cogs"),
         F.sum("n").cast("bigint").alias("line_count"))
     return t
+
+
+def promo_block_candidates(lines: DataFrame, promotions: DataFrame) -> DataFrame:
+    """Campaigns whose delivered lines sold at or below unit cost, most such lines first.
+
+    Per promotion id on delivered lines: how many lines carried it, how many
+    of them were priced at or below unit cost (a null price or cost is not),
+    the discount spent on those lines and their share of the campaign's
+    lines. These campaigns are the candidates for excluding loss-making
+    items. Lines are counted per (promotion, product) first, so a hot product
+    is combined map-side.
+    """
+    at_or_below = F.coalesce(F.col("unit_price") <= F.col("cogs"), F.lit(False))
+    per = (lines.where(F.col("promo_id").isNotNull())
+           .groupBy("promo_id", "product_id")
+           .agg(F.count(F.lit(1)).alias("n"), F.count_if(at_or_below).alias("k"),
+                F.sum(F.when(at_or_below, F.col("discount_amount"))).alias("d")))
+    t = per.groupBy("promo_id").agg(
+        F.sum("n").cast("bigint").alias("promo_lines"),
+        F.sum("k").cast("bigint").alias("at_or_below_cost_lines"),
+        F.coalesce(F.sum("d"), F.lit(0.0)).alias("discount_on_those_lines"))
+    t = t.join(promotions.select("promo_id", "promo_name"), "promo_id", "left")
+    t = t.select("promo_id", "promo_name", "promo_lines", "at_or_below_cost_lines", "discount_on_those_lines",
+                 (F.col("at_or_below_cost_lines") / F.col("promo_lines")).alias("at_or_below_share"))
+    return rank_rows(t, [F.col("at_or_below_cost_lines").desc(), F.col("promo_id").asc()])

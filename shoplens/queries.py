@@ -121,6 +121,11 @@ def discount_on_below_cost_lines(spark: SparkSession, root: str) -> DataFrame:
     return profit.discount_on_below_cost_lines(_delivered_lines(_t(spark, root)))
 
 
+def promo_block_candidates(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return profit.promo_block_candidates(_delivered_lines(t), t.promotions)
+
+
 # --- business questions -----------------------------------------------------
 
 def median_order_gap(spark: SparkSession, root: str) -> DataFrame:
