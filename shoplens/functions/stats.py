@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Above this many degrees of freedom the t distribution is replaced by the
@@ -151,3 +151,30 @@ def regression_metrics(df: DataFrame, actual: str, predicted: str, by: list[str]
         F.try_divide(F.col("_sae"), n).alias("mae"),
         F.when(sst > 0, 1.0 - F.try_divide(F.col("_sse"), sst)).alias("r2"),
     )
+
+
+def linear_fit_over(df: DataFrame, x: str, y: Column, by: list[str] | tuple = ()) -> DataFrame:
+    """Add the least-squares line of ``y`` on ``x`` within each ``by`` group to every row.
+
+    Computed with window aggregates, so the fit lands on each row without a
+    join; rows where ``y`` is null take no part in the fit but still get the
+    line. Meant for small per-group tables (one row per year, month, ...).
+    Adds slope, intercept, r2 (1 - SSE / SST) and resid_sd (population
+    deviation of the residuals); null without two distinct x values.
+    """
+    w = Window.partitionBy(*by) if by else Window.partitionBy()
+    xc = F.col(x).cast("double")
+    n, sxx = F.regr_count(y, xc).over(w), F.regr_sxx(y, xc).over(w)
+    syy, sxy = F.regr_syy(y, xc).over(w), F.regr_sxy(y, xc).over(w)
+    ax, ay = F.regr_avgx(y, xc).over(w), F.regr_avgy(y, xc).over(w)
+    out = df.withColumns({"_n": n, "_sxx": sxx, "_syy": syy, "_sxy": sxy, "_ax": ax, "_ay": ay})
+    n, sxx, syy, sxy = F.col("_n"), F.col("_sxx"), F.col("_syy"), F.col("_sxy")
+    ok = (n >= 2) & (sxx > 0)
+    sse = F.greatest(syy - sxy * sxy / sxx, F.lit(0.0))
+    out = out.withColumns({
+        "slope": F.when(ok, sxy / sxx),
+        "intercept": F.when(ok, F.col("_ay") - sxy / sxx * F.col("_ax")),
+        "r2": F.when(ok & (syy > 0), 1.0 - sse / syy),
+        "resid_sd": F.when(ok, F.sqrt(sse / n)),
+    })
+    return out.drop("_n", "_sxx", "_syy", "_sxy", "_ax", "_ay")

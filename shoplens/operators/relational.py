@@ -61,15 +61,6 @@ def lookup_offset(days: DataFrame, values: DataFrame, key: list[str], date: str,
     return found.groupBy(*key, date).agg(*pivot_aggs)
 
 
-def attach_row(df: DataFrame, row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row result (a global aggregate) to every row.
-
-    The one-row side is broadcast; its size is one row by construction.
-    """
-    return (df.withColumn("_g", F.lit(0))
-            .join(F.broadcast(row.withColumn("_g", F.lit(0))), "_g", "left").drop("_g"))
-
-
 def label_table(spark: SparkSession, labels: list, name: str, position: str) -> DataFrame:
     """A small literal (position, label) table for fixed output orders."""
     return spark.createDataFrame([(i + 1, v) for i, v in enumerate(labels)], f"{position} int, {name} string")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.stats import linear_fit
+from ..functions.stats import linear_fit_over
 
 
 
@@ -125,22 +125,20 @@ def trend_with_projection(yearly: DataFrame, value: str, by: list[str], horizon:
     ``yearly`` has one row per (by, year) with ``value``. The line is fitted on
     years >= ``since`` (all years when None); every actual year gets the fitted
     value, and ``horizon`` further years are projected. With ``z`` the
-    projected rows carry a band of z residual standard deviations.
+    projected rows carry a band of z residual standard deviations. The fit is
+    a window aggregate per group, so each group's few yearly rows get their
+    line without a join.
     """
-    grouped = bool(by)
-    if not grouped:
-        yearly, by = yearly.withColumn("_g", F.lit(0)), ["_g"]
-    fit_rows = yearly if since is None else yearly.where(F.col("year") >= since)
-    fit = linear_fit(fit_rows.where(F.col(value).isNotNull()), "year", value, by)
-    last = yearly.groupBy(*by).agg(F.max("year").alias("_last"))
+    last = yearly.groupBy(*by).agg(F.max("year").alias("_last")) if by else yearly.agg(
+        F.max("year").alias("_last"))
     future = last.select(*by, F.explode(F.sequence(F.col("_last") + 1, F.col("_last") + horizon))
                          .alias("year"))
     actual = yearly.select(*by, "year", F.lit("actual").alias("kind"), F.col(value).alias("actual"))
     projected = future.select(*by, "year", F.lit("projected").alias("kind"),
                               F.lit(None).cast("double").alias("actual"))
-    rows = actual.unionByName(projected).join(fit, by, "left")
-    if not grouped:
-        rows = rows.drop("_g")
+    rows = actual.unionByName(projected)
+    fit_y = F.col("actual") if since is None else F.when(F.col("year") >= since, F.col("actual"))
+    rows = linear_fit_over(rows, "year", fit_y, by)
     fitted = F.col("intercept") + F.col("slope") * F.col("year")
     rows = rows.withColumn("fitted", fitted)
     if z is not None:

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.stats import linear_fit, pearson_test
-from ..operators.relational import attach_row, rank_rows
+from ..functions.stats import linear_fit_over, pair_fit_aggs, pair_fit_columns, pearson_test
+from ..operators.relational import rank_rows
 
 # Traffic sources grouped by purchase intent; any other source is left out.
 HIGH_INTENT = ["organic_search", "direct", "email_campaign"]
@@ -180,10 +180,8 @@ def annual_share_trend(spark: SparkSession, traffic: DataFrame, source: str = "o
                    F.sum(F.when(F.col("traffic_source") == F.lit(source), F.col("sessions"))).alias("src"))
               .select("year", F.when(F.col("total") != 0, 100.0 * F.col("src") / F.col("total"))
                       .alias("share_pct")))
-    fit = linear_fit(yearly.where(F.col("share_pct").isNotNull()), "year", "share_pct")
     years = spark.range(since, until + 1).select(F.col("id").cast("int").alias("year"))
-    rows = years.join(yearly, "year", "left")
-    rows = attach_row(rows, fit.select("slope", "intercept"))
+    rows = linear_fit_over(years.join(yearly, "year", "left"), "year", F.col("share_pct"))
     return rows.select("year", "share_pct", (F.col("intercept") + F.col("slope") * F.col("year")).alias("fitted"),
                        "slope").orderBy("year")
 
@@ -197,12 +195,14 @@ def share_uplift_scenarios(spark: SparkSession, mix: DataFrame, conversion: Data
     scenario's conversion comes from the fitted line, and ``extra_orders`` is
     measured against the fitted status quo.
     """
-    fit = share_conversion_fit(mix, conversion, source).select("slope", "intercept")
-    s0 = (mix.where((F.col("traffic_source") == F.lit(source)) & F.col("month").isin(list(peak)))
-          .agg(F.avg("share_pct").alias("s0")))
-    pk = (conversion.where(F.col("month").isin(list(peak)))
-          .agg(F.sum("sessions").alias("peak_sessions"), F.sum("orders").alias("peak_orders")))
-    scal = attach_row(attach_row(fit, s0), pk)
+    share = mix.where(F.col("traffic_source") == F.lit(source)).select("month", "share_pct")
+    months = conversion.select("month", "sessions", "orders", "cvr").join(share, "month", "full")
+    is_peak = F.col("month").isin(list(peak))
+    scal = pair_fit_columns(months.agg(
+        *pair_fit_aggs("share_pct", "cvr"),
+        F.avg(F.when(is_peak, F.col("share_pct"))).alias("s0"),
+        F.sum(F.when(is_peak, F.col("sessions"))).alias("peak_sessions"),
+        F.sum(F.when(is_peak, F.col("orders"))).alias("peak_orders")))
     targets_col = F.array(F.struct(F.lit(1).alias("scenario_no"), F.col("s0").alias("target_share")),
                           *[F.struct(F.lit(i + 2).alias("scenario_no"), F.lit(float(v)).alias("target_share"))
                             for i, v in enumerate(targets)])
