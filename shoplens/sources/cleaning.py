@@ -25,6 +25,20 @@ ORDER_COLUMNS = ["order_id", "customer_id", "order_date", "order_status", "payme
 LINE_NUMBERS = ["quantity", "unit_price", "discount_amount"]
 STORE_COLUMNS = ["store_id", "date", "revenue", "cogs", "reported_at"]
 
+# Orders per bucket of a current-orders table: ids are issued in sequence, so
+# new orders fill the newest buckets and late versions touch few old ones.
+ORDER_BUCKET_WIDTH = 100_000
+
+
+def order_bucket() -> F.Column:
+    """Bucket of a current-orders row: a range of consecutive order ids."""
+    return F.floor(F.col("order_id") / ORDER_BUCKET_WIDTH)
+
+
+def ledger_bucket() -> F.Column:
+    """Bucket of a store-ledger row: its calendar month (restatements are recent)."""
+    return F.year("date") * 100 + F.month("date")
+
 
 def latest_version(df: DataFrame, keys: list[str], version: str, columns: list[str]) -> DataFrame:
     """One row per key: the row with the greatest ``version``; columns unchanged.

@@ -51,11 +51,13 @@ def type_order_lines(order_lines: DataFrame, out: str) -> DataFrame:
 
 def merge_current_orders(spark: SparkSession, feed: DataFrame, table: str) -> DataFrame:
     """Upsert feed rows into the current-orders table by order id; returns the new version."""
-    upsert_latest(spark, table, feed, ["order_id"], "loaded_at", cleaning.ORDER_COLUMNS)
+    upsert_latest(spark, table, feed, ["order_id"], "loaded_at", cleaning.ORDER_COLUMNS,
+                  bucket=cleaning.order_bucket())
     return read_current(spark, table, SCHEMAS["shop_orders"])
 
 
 def merge_store_ledger(spark: SparkSession, reports: DataFrame, table: str) -> DataFrame:
     """Upsert ledger reports into the current ledger by store and day; returns the new version."""
-    upsert_latest(spark, table, reports, ["store_id", "date"], "reported_at", cleaning.STORE_COLUMNS)
+    upsert_latest(spark, table, reports, ["store_id", "date"], "reported_at", cleaning.STORE_COLUMNS,
+                  bucket=cleaning.ledger_bucket())
     return read_current(spark, table, SCHEMAS["store_daily"])

@@ -1,12 +1,18 @@
 """Versioned current-state tables kept up to date by upserts.
 
-A current-state table (current orders, the valid store ledger) lives in a
-folder of numbered versions, ``<table>/version=<n>``, each a complete Parquet
-snapshot. An upsert reads the newest committed version, adds the new feed
-rows, keeps the latest row per key, and commits the result as the next
-version. Writing a version is idempotent: re-applying the same batch under the
-same version number rewrites identical rows, which is what lets a restarted
-stream replay an unfinished batch safely.
+A current-state table (current orders, the valid store ledger) is split into
+buckets of keys, and every upsert writes a new version of only the buckets it
+touches: ``<table>/version=<v>/bucket=<b>/``. The current table is, for each
+bucket, its newest version. Buckets follow the keys' natural locality (order
+id ranges, ledger months), so a batch of new orders or recent restatements
+rewrites a few buckets instead of the whole table.
+
+An upsert reads the touched buckets' current rows, adds the new rows, keeps
+the latest row per key and writes the result as version ``v``. Re-applying a
+batch under the same version reads the versions below ``v`` and rewrites
+identical rows, which is what lets a restarted stream replay an unfinished
+batch safely. Spark moves a write's files into place only when its job
+commits, so a version folder with files is complete.
 """
 
 from __future__ import annotations
@@ -15,59 +21,83 @@ import os
 import re
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from .cleaning import latest_version
 
-_VERSION = re.compile(r"^version=(\d+)$")
-
+_PART = re.compile(r"/version=(\d+)/bucket=(-?\d+)/")
 
-def committed_versions(spark: SparkSession, table: str) -> list[int]:
-    """Committed version numbers of a table, oldest first.
 
-    Spark moves a write's files into place only when its job commits, so
-    every version folder that holds data files is complete.
-    """
+def _bucket_versions(spark: SparkSession, table: str) -> dict[int, list[int]]:
+    """bucket -> versions present, from the table's file listing."""
     try:
         files = spark.read.parquet(table).inputFiles()
     except AnalysisException:
-        return []
-    found = set()
+        return {}
+    found: dict[int, set[int]] = {}
     for f in files:
-        for part in f.split("/"):
-            m = _VERSION.match(part)
-            if m:
-                found.add(int(m.group(1)))
-    return sorted(found)
+        m = _PART.search(f)
+        if m:
+            found.setdefault(int(m.group(2)), set()).add(int(m.group(1)))
+    return {b: sorted(v) for b, v in found.items()}
+
+
+def _folder(table: str, version: int, bucket: int) -> str:
+    return os.path.join(table, f"version={version:010d}", f"bucket={bucket}")
+
+
+def current_folders(spark: SparkSession, table: str, below: int | None = None,
+                    buckets: set[int] | None = None) -> list[str]:
+    """The folder of each bucket's newest version (older than ``below`` when given)."""
+    out = []
+    for b, versions in sorted(_bucket_versions(spark, table).items()):
+        if buckets is not None and b not in buckets:
+            continue
+        usable = [v for v in versions if below is None or v < below]
+        if usable:
+            out.append(_folder(table, usable[-1], b))
+    return out
+
+
+def newest_version(spark: SparkSession, table: str) -> int:
+    versions = [v for vs in _bucket_versions(spark, table).values() for v in vs]
+    return max(versions) if versions else 0
 
 
 def read_current(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-    """The newest committed version of a table (empty with ``schema`` when none)."""
-    versions = committed_versions(spark, table)
-    if not versions:
+    """The current table: every bucket's newest version (empty with ``schema`` when none)."""
+    folders = current_folders(spark, table)
+    if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(os.path.join(table, f"version={versions[-1]:010d}"))
+    return spark.read.schema(schema).parquet(*folders)
 
 
 def upsert_latest(spark: SparkSession, table: str, updates: DataFrame, keys: list[str], version_col: str,
-                  columns: list[str], version: int | None = None) -> int:
+                  columns: list[str], bucket: Column | None = None, version: int | None = None) -> int:
     """Merge ``updates`` into the table, keeping the row with the greatest ``version_col`` per key.
 
-    Rows older than the stored row change nothing; exact repeats change
-    nothing. Commits the result as ``version`` (default: newest + 1) and
-    returns that number.
+    ``bucket`` maps a row's key columns to its bucket id (one bucket when
+    None). Rows older than the stored row change nothing; exact repeats
+    change nothing. Writes the touched buckets as ``version`` (default:
+    newest + 1) and returns that number.
     """
-    versions = committed_versions(spark, table)
-    schema = updates.select(*columns).schema
+    bucket = F.lit(0) if bucket is None else bucket
     if version is None:
-        version = (versions[-1] + 1) if versions else 1
-    previous = [v for v in versions if v < version]
-    if previous:
-        base = spark.read.schema(schema).parquet(os.path.join(table, f"version={previous[-1]:010d}"))
-        merged = base.unionByName(updates.select(*columns))
-    else:
-        merged = updates.select(*columns)
-    result = latest_version(merged, keys, version_col, columns)
-    result.write.mode("overwrite").parquet(os.path.join(table, f"version={version:010d}"))
+        version = newest_version(spark, table) + 1
+    schema = updates.select(*columns).schema
+    upd = updates.select(*columns).withColumn("bucket", bucket.cast("int"))
+    # One small row per touched bucket; bounded by the bucket count.
+    touched = {r["bucket"] for r in upd.select("bucket").distinct().collect()}
+    if not touched:
+        return version
+    folders = current_folders(spark, table, below=version, buckets=touched)
+    merged = upd
+    if folders:
+        base = spark.read.schema(schema).parquet(*folders).withColumn("bucket", bucket.cast("int"))
+        merged = base.unionByName(upd)
+    result = latest_version(merged, keys, version_col, columns + ["bucket"])
+    (result.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
+     .parquet(os.path.join(table, f"version={version:010d}")))
     return version

@@ -3,7 +3,8 @@
 The feed (order versions, store ledger reports) is read with Structured
 Streaming from Parquet files with a fixed schema. Each micro-batch is reduced
 to the latest row per key and merged into a versioned current-state table
-(``sources.snapshots``) as version ``batch_id + 1``. Progress is saved in the
+(``sources.snapshots``) as version ``batch_id + 1``, rewriting only the key
+buckets the batch touches. Progress is saved in the
 stream's checkpoint folder, so a stopped job restarts where it left off; a
 batch that was written but not yet recorded as done is replayed into the same
 version with the same rows, so nothing is lost or applied twice. Late rows
@@ -17,7 +18,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..sources.cleaning import ORDER_COLUMNS, STORE_COLUMNS, latest_version
+from ..sources.cleaning import ORDER_COLUMNS, STORE_COLUMNS, latest_version, ledger_bucket, order_bucket
 from ..sources.schemas import SCHEMAS
 from ..sources.snapshots import read_current, upsert_latest
 
@@ -32,7 +33,7 @@ def table_source(root: str, name: str) -> tuple[str, str]:
 
 
 def run_upsert_stream(spark: SparkSession, source: str, schema_name: str, table: str, checkpoint: str,
-                      keys: list[str], version_col: str, columns: list[str],
+                      keys: list[str], version_col: str, columns: list[str], bucket=None,
                       max_files_per_trigger: int | None = None, base_path: str | None = None) -> DataFrame:
     """Consume everything available under ``source`` and return the current table.
 
@@ -51,7 +52,8 @@ def run_upsert_stream(spark: SparkSession, source: str, schema_name: str, table:
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         latest = latest_version(batch, keys, version_col, columns)
-        upsert_latest(batch.sparkSession, table, latest, keys, version_col, columns, version=batch_id + 1)
+        upsert_latest(batch.sparkSession, table, latest, keys, version_col, columns, bucket=bucket,
+                      version=batch_id + 1)
 
     query = (feed.writeStream.foreachBatch(apply_batch)
              .option("checkpointLocation", checkpoint)
@@ -65,11 +67,11 @@ def orders_feed_stream(spark: SparkSession, source: str, table: str, checkpoint:
                        max_files_per_trigger: int | None = None, base_path: str | None = None) -> DataFrame:
     """Current orders maintained from the order feed: latest ``loaded_at`` per order."""
     return run_upsert_stream(spark, source, "shop_orders", table, checkpoint, ["order_id"], "loaded_at",
-                             ORDER_COLUMNS, max_files_per_trigger, base_path)
+                             ORDER_COLUMNS, order_bucket(), max_files_per_trigger, base_path)
 
 
 def store_daily_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
                        max_files_per_trigger: int | None = None, base_path: str | None = None) -> DataFrame:
     """The valid store ledger maintained from store reports: latest ``reported_at`` per store and day."""
     return run_upsert_stream(spark, source, "store_daily", table, checkpoint, ["store_id", "date"],
-                             "reported_at", STORE_COLUMNS, max_files_per_trigger, base_path)
+                             "reported_at", STORE_COLUMNS, ledger_bucket(), max_files_per_trigger, base_path)

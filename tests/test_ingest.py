@@ -45,3 +45,22 @@ def test_typed_lines_job_writes_quarantine(spark, root_odd):
     raw = spark.read.parquet(os.path.join(root_odd, "order_lines.parquet"))
     assert typed.count() == raw.count()
     assert dict(quarantine.dtypes)["quantity"] == "string"
+
+
+def test_upsert_rewrites_only_touched_buckets(spark):
+    from shoplens.sources import snapshots
+    table = os.path.join(tempfile.mkdtemp(prefix="run-"), "orders")
+    schema = SCHEMAS["shop_orders"]
+
+    def order(oid, status, hour):
+        # Made-up order versions in two id ranges.
+        return (oid, 1, dt.date(2022, 1, 1), status, None, None, None, None, dt.datetime(2022, 1, 1, hour))
+
+    first = spark.createDataFrame([order(5, "created", 1), order(250_000, "created", 1)], schema)
+    ingest.merge_current_orders(spark, first, table)
+    second = spark.createDataFrame([order(7, "paid", 2), order(5, "delivered", 3)], schema)
+    rows = {r.order_id: r.order_status for r in ingest.merge_current_orders(spark, second, table).collect()}
+    assert rows == {5: "delivered", 7: "paid", 250_000: "created"}
+    folders = snapshots.current_folders(spark, table)
+    assert sorted(os.path.basename(os.path.dirname(f)) for f in folders) == ["version=0000000001",
+                                                                              "version=0000000002"]
