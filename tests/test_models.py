@@ -116,3 +116,30 @@ def test_best_round_patience():
     assert models.best_round(errors, 3) == 3
     assert models.best_round(errors, 10) == 7
     assert models.best_round([1.0], 50) == 1
+
+
+def test_ensemble_beats_flat_level_on_holdout(ctx):
+    _, c = ctx
+    ens = forecast.ensemble(c)
+    actual = c.series.where(F.year("date") == 2022)
+    level = actual.groupBy("store_id").agg(F.avg("revenue").alias("lvl"))
+    pairs = ens.join(actual.select("store_id", "date", F.col("revenue").alias("a")), ["store_id", "date"]) \
+        .join(level, "store_id")
+    row = pairs.agg(F.avg(F.abs(F.col("revenue") - F.col("a"))).alias("m"),
+                    F.avg(F.abs(F.col("lvl") * 1.0 - F.col("a"))).alias("flat")).first()
+    assert row.m < row.flat
+
+
+def test_category_forecast_job(spark, root_sf001, tmp_path):
+    from shoplens.plans import profit
+    t = Tables(spark, root_sf001)
+    lines = profit.delivered_lines(cleaning.typed_order_lines(t.order_lines),
+                                   cleaning.current_orders(t.shop_orders), t.products)
+    series = profit.daily_sales_series(lines, t.products)
+    out = str(tmp_path / "cat")
+    result = forecast.run_daily_forecast(spark, series, t.holiday_calendar, t.promotions, "category", out, SPEC)
+    counts = {r.category: r.n for r in result.groupBy("category").agg(F.count("*").alias("n")).collect()}
+    assert counts and set(counts.values()) == {548}
+    assert all(math.isfinite(r.revenue) and math.isfinite(r.cogs) for r in result.collect())
+    header = open(next((tmp_path / "cat" / "forecast").glob("part-*.csv"))).readline().strip()
+    assert header == "category,Date,Revenue,COGS"
