@@ -61,7 +61,10 @@ class EnsembleSpec:
     fm_step: float = 0.01
     holdout_year: int = 2022
     seed: int = 42
-    parallelism: int = 8
+    # Fits submitted side by side; None submits all of them at once. Each fit
+    # is a chain of small jobs bound by job latency, not by cores, so running
+    # every fit together keeps the executors busiest.
+    parallelism: int | None = None
 
 
 @dataclass
@@ -209,7 +212,7 @@ def fit_ensemble(features: DataFrame, training_frame: DataFrame, standardized: D
             ens.fit_seconds[(m, member)] = round(time.perf_counter() - started, 2)
 
     tasks = [(m, member) for m in MEASURES for member in MEMBERS]
-    with ThreadPoolExecutor(max_workers=spec.parallelism) as pool:
+    with ThreadPoolExecutor(max_workers=spec.parallelism or len(tasks)) as pool:
         list(pool.map(run, tasks))
     for d in prepared.values():
         d.unpersist()
