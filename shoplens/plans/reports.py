@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,17 +13,25 @@ from . import customers, inventory, profit, seasonality
 from . import traffic as tr
 
 
-def write_all(spark: SparkSession, out: str, analyses: list[tuple[str, Callable[[], DataFrame]]]) -> DataFrame:
+def write_all(spark: SparkSession, out: str, analyses: list[tuple[str, Callable[[], DataFrame]]],
+              parallelism: int | None = None) -> DataFrame:
     """Write each analysis to ``<out>/<name>`` (replacing earlier runs) and report row counts.
 
+    The analyses are independent once their shared inputs are materialised,
+    so they are written side by side from a thread pool (``parallelism``
+    writers; None writes all at once): most are small aggregates whose jobs
+    are bound by scheduling latency, and concurrent jobs share the executors.
     The counts are read back from the written tables, so they are the rows
     actually stored.
     """
-    counts = []
-    for name, build in analyses:
+    def run(item):
+        name, build = item
         path = os.path.join(out, name)
         write_table(build(), path)
-        counts.append((name, spark.read.parquet(path).count()))
+        return name, spark.read.parquet(path).count()
+
+    with ThreadPoolExecutor(max_workers=parallelism or max(1, len(analyses))) as pool:
+        counts = list(pool.map(run, analyses))
     return spark.createDataFrame(counts, "output_name string, row_count bigint").orderBy("output_name")
 
 
