@@ -29,13 +29,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.session import work_path
 
-from .chunk_cache import slices
+from .chunk_cache import ranges, slices
 from .components import components
 from .shingles import mix, shingle_sets
 
@@ -46,6 +46,8 @@ PERCENT = 80
 GROUP_SETS = 2048
 #: Similar sets whose bits are united to one row of the token-group matrix.
 RUN_SETS = 32
+#: Characters whose shingles are found at once; so few that the arrays stay in a processor's cache.
+SLICE_CHARS = 60_000
 #: Ids are sent to every task up to this number (16 bytes each); beyond it both sides are shuffled.
 BROADCAST_IDS = 2_000_000
 
@@ -55,54 +57,93 @@ def least_overlap(size: np.ndarray) -> np.ndarray:
     return -(-PERCENT * size // 100)
 
 
-def read_sets(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[np.ndarray]]]:
-    """Runs of documents with their shingle sets."""
+def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """Runs of documents, whose text is the last column, with their shingle sets."""
     for batch in batches:
-        texts = batch["text"].fillna("").tolist()
-        for start, end in slices(texts):
-            yield batch.iloc[start:end], shingle_sets(texts[start:end], SHINGLE_WORDS)
+        texts = batch.column(batch.num_columns - 1).fill_null("").to_pylist()
+        for start, end in slices(texts, SLICE_CHARS):
+            yield batch.slice(start, end - start), shingle_sets(texts[start:end], SHINGLE_WORDS)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, list]]:
+    """The rows of each (group, part) together, from batches sorted by the two."""
+    open_rows: pa.Table | None = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        open_rows = table if open_rows is None else pa.concat_tables([open_rows, table])
+        group, part = (open_rows[c].to_numpy() for c in ("group", "part"))
+        cuts = np.flatnonzero((group[1:] != group[:-1]) | (part[1:] != part[:-1])) + 1
+        if len(cuts):
+            yield from _cut(open_rows.slice(0, int(cuts[-1])), [0, *cuts.tolist()])
+            open_rows = open_rows.slice(int(cuts[-1]))
+    if open_rows is not None and len(open_rows):
+        yield from _cut(open_rows, [0, len(open_rows)])
+
+
+def _cut(rows: pa.Table, cuts: list[int]) -> Iterator[dict[str, list]]:
+    columns = rows.to_pydict()
+    for start, end in zip(cuts, cuts[1:]):
+        yield {name: values[start:end] for name, values in columns.items()}
+
+
+def by_group(rows: DataFrame) -> DataFrame:
+    """Deal the groups to tasks, each task's rows in order of their groups."""
+    return rows.repartition("group", "part").sortWithinPartitions("group", "part")
 
 
 def shingle_counts(documents: DataFrame, bits: int) -> np.ndarray:
     """In how many documents the shingles of each of ``2 ** bits`` hash buckets stand."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << bits, np.uint32)
         for _, sets in read_sets(batches):
-            counts += np.bincount(np.concatenate(sets) >> np.uint64(64 - bits), minlength=1 << bits).astype(np.uint32)
-        yield pd.DataFrame({"counts": [counts.tobytes()]})
+            np.add.at(counts, (np.concatenate(sets) >> np.uint64(64 - bits)).astype(np.int64), np.uint32(1))
+        yield pa.RecordBatch.from_pydict({"counts": [counts.tobytes()]})
 
-    parts = documents.select("text").mapInPandas(count, "counts binary").rdd
+    parts = documents.select("text").mapInArrow(count, "counts binary").rdd
     total = parts.map(lambda row: np.frombuffer(row[0], np.uint32).astype(np.uint64)).treeReduce(np.add, 2)
     return np.minimum(total, 0xFFFFFFFF).astype(np.uint32)
 
 
 def bit_row(shingles: np.ndarray) -> np.ndarray:
     """The set's shingles as bits, at least two for each shingle; a power of two of them."""
-    bits = 64
-    while bits < 2 * len(shingles):
-        bits *= 2
+    bits = max(64, 1 << (2 * len(shingles) - 1).bit_length())
     row = np.zeros(bits, np.uint8)
     row[(shingles & np.uint64(bits - 1)).astype(np.int64)] = 1
     return np.packbits(row, bitorder="little").view(np.uint64)
 
 
+def first_shingles(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """As many of the rarest shingles as must include one of every linking set; all that tie with the last."""
+    if not len(shingles):
+        return shingles
+    wanted = len(shingles) - int(least_overlap(len(shingles))) + 1
+    rank = (np.minimum(counts, (1 << 24) - 1).astype(np.uint64) << np.uint64(40)) | (shingles & np.uint64((1 << 40) - 1))
+    return shingles[rank <= np.partition(rank, wanted - 1)[wanted - 1]]
+
+
 def describe_sets(documents: DataFrame, counts: np.ndarray, bits: int) -> DataFrame:
     """For each document its set's key, size, bit row and first shingles from rare to frequent."""
     shared = documents.sparkSession.sparkContext.broadcast(counts)  # 2 ** bits numbers, at most 64 MB
 
-    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequency = shared.value
         for batch, sets in read_sets(batches):
-            keys, rows, firsts = [], [], []
-            for shingles in sets:
-                order = np.lexsort((shingles, frequency[(shingles >> np.uint64(64 - bits)).astype(np.int64)]))
-                count = len(shingles) - int(least_overlap(np.int64(len(shingles)))) + 1 if len(shingles) else 0
-                firsts.append(shingles[order[:count]].view(np.int64))
-                keys.append(int(mix(np.array([mix(shingles).sum(dtype=np.uint64)])).view(np.int64)[0]))
-                rows.append(bit_row(shingles).tobytes())
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "set_key": keys, "n": list(map(len, sets)),
-                                "bits": rows, "first": firsts})
-    return documents.mapInPandas(describe, "doc_id long, set_key long, n long, bits binary, first array<long>")
+            sizes = [len(s) for s in sets]
+            every = np.concatenate(sets)
+            mixed, frequencies = mix(every), frequency[(every >> np.uint64(64 - bits)).astype(np.int64)]
+            ends = np.cumsum(sizes).tolist()
+            pieces = [slice(end - size, end) for end, size in zip(ends, sizes)]
+            firsts = [first_shingles(s, frequencies[piece]) for s, piece in zip(sets, pieces)]
+            offsets = np.concatenate([[0], np.cumsum([len(f) for f in firsts])])
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0),
+                pa.array(np.array([mixed[piece].sum(dtype=np.uint64) for piece in pieces], np.uint64).view(np.int64)),
+                pa.array(sizes, pa.int64()),
+                pa.array([bit_row(s).tobytes() for s in sets], pa.binary()),
+                pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(firsts).view(np.int64)))],
+                ["doc_id", "set_key", "n", "bits", "first"])
+    return documents.select("doc_id", "text").mapInArrow(
+        describe, "doc_id long, set_key long, n long, bits binary, first array<long>")
 
 
 def form_groups(described: DataFrame) -> DataFrame:
@@ -146,48 +187,54 @@ def possible_partners(sizes: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return found
 
 
-def open_group(members: pd.DataFrame) -> pd.DataFrame:
-    """The sets of one group that may link to another set of it."""
-    members = members.sort_values("n", ignore_index=True)
-    sizes = members["n"].to_numpy(np.int64)
-    rows = [np.frombuffer(b, np.uint64) for b in members["bits"]]
-    widths = np.fromiter(map(len, rows), np.int64, len(rows))
-    found = np.zeros(len(members), bool)
-    for width in np.unique(widths).tolist():
-        # Linking sets differ by a quarter in size at most, so their rows are equally wide or one is twice as wide.
-        near = np.flatnonzero((widths == width) | (widths == 2 * width))
-        folded = np.stack([united(rows[k].reshape(-1, width)) for k in near])
-        found[near] |= possible_partners(sizes[near], folded)
-    return members.loc[found, ["group", "part", "set_key"]]
-
-
-def link_group(members: pd.DataFrame) -> pd.DataFrame:
-    """Links that hold the linked sets of one group together, by comparing their shingles."""
-    members = members.drop_duplicates("set_key", ignore_index=True)
-    sets = [np.frombuffer(b, np.uint64) for b in members["shingles"]]
+def open_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sets of each group that may link to another set of it."""
+    for group in whole_groups(batches):
+        order = sorted(range(len(group["n"])), key=group["n"].__getitem__)
+        sizes = np.array(group["n"], np.int64)[order]
+        rows = [np.frombuffer(group["bits"][k], np.uint64) for k in order]
+        widths = [len(row) for row in rows]
+        found = np.zeros(len(rows), bool)
+        for width in set(widths):
+            # Linking sets differ by a quarter in size at most, so their rows are equally wide or one is twice as wide.
+            near = [k for k, w in enumerate(widths) if w in (width, 2 * width)]
+            if len(near) > 1:
+                folded = np.stack([rows[k] if widths[k] == width else united(rows[k].reshape(-1, width)) for k in near])
+                found[near] |= possible_partners(sizes[near], folded)
+        kept = [order[k] for k in np.flatnonzero(found).tolist()]
+        if kept:
+            yield pa.RecordBatch.from_pydict({name: [group[name][k] for k in kept] for name in ("group", "part", "set_key")})
+
+
+def link_sets(sets: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Pairs of linked sets that hold all linked ones together, found by comparing the sets."""
     sizes = np.fromiter(map(len, sets), np.int64, len(sets))
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    order = np.argsort(np.concatenate(sets), kind="stable")
-    shingle = np.concatenate(sets)[order]
-    begins = np.flatnonzero(np.append(True, shingle[1:] != shingle[:-1]))
-    stretch = np.empty(len(shingle), np.int64)
-    stretch[order] = np.repeat(np.arange(len(begins)), np.diff(np.append(begins, len(shingle))))
-    owner_by_shingle, lengths = owner[order], np.diff(np.append(begins, len(shingle)))
+    _, number = np.unique(np.concatenate(sets), return_inverse=True)
+    order = np.argsort(number, kind="stable")
+    owner = np.repeat(np.arange(len(sets)), sizes)[order]
+    lengths = np.bincount(number)
+    begins = np.cumsum(lengths) - lengths
     label, links, place = np.arange(len(sets)), [], 0
     for k, size in enumerate(sizes.tolist()):
-        own = stretch[place:place + size]
+        own = number[place:place + size]
         place += size
         own = own[lengths[own] > 1]
-        overlap = np.zeros(len(sets), np.int64)
-        for s, n in zip(begins[own].tolist(), lengths[own].tolist()):
-            overlap[owner_by_shingle[s:s + n]] += 1
-        near = np.flatnonzero((100 * overlap >= PERCENT * (size + sizes - overlap)) & (label != label[k]) & (overlap > 0))
-        for other in near.tolist():
+        overlap = np.bincount(owner[ranges(begins[own], lengths[own])], minlength=len(sets))
+        near = 100 * overlap >= PERCENT * (size + sizes - overlap)
+        for other in np.flatnonzero(near & (label != label[k])).tolist():
             if label[other] != label[k]:
                 links.append((k, other))
                 label[label == label[other]] = label[k]
-    key = members["doc_id"].to_numpy()
-    return pd.DataFrame([(int(key[a]), int(key[b])) for a, b in links], columns=["node", "other"]).astype("int64")
+    return links
+
+
+def link_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between the documents of each group."""
+    for group in whole_groups(batches):
+        sets = {key: np.frombuffer(data, np.uint64) for key, data in zip(group["doc_id"], group["shingles"])}
+        keys = list(sets)
+        if links := link_sets(list(sets.values())):
+            yield pa.RecordBatch.from_pydict({"node": [keys[a] for a, _ in links], "other": [keys[b] for _, b in links]})
 
 
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -205,19 +252,19 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     form_groups(described).write.parquet(groups_path)
     members = cut_large_groups(spark.read.parquet(groups_path))
     rows = described.select("doc_id", "set_key", "n", "bits").join(classes.select("doc_id"), "doc_id", "left_semi")
-    possible = (members.join(rows, "set_key").groupBy("group", "part")
-                .applyInPandas(open_group, "group long, part long, set_key long")
+    possible = (by_group(members.join(rows, "set_key")).mapInArrow(open_groups, "group long, part long, set_key long")
                 .join(classes.where("n > 0").select("set_key", "doc_id"), "set_key").checkpoint())
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, sets in read_sets(batches):
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": [s.tobytes() for s in sets]})
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.tobytes() for s in sets], pa.binary())],
+                                             ["doc_id", "shingles"])
 
     wanted = possible.select("doc_id").distinct()
     few = wanted.count() <= BROADCAST_IDS
     opened = (documents.join(F.broadcast(wanted) if few else wanted, "doc_id", "left_semi")
-              .mapInPandas(read, "doc_id long, shingles binary"))
-    links = possible.join(opened, "doc_id").groupBy("group", "part").applyInPandas(link_group, "node long, other long")
+              .mapInArrow(read, "doc_id long, shingles binary"))
+    links = by_group(possible.join(opened, "doc_id")).mapInArrow(link_groups, "node long, other long")
     found = components(links).withColumnRenamed("node", "least_id")
     copies = classes.withColumnRenamed("doc_id", "least_id")
     return (described.groupBy("doc_id").agg(F.min(F.struct("n", "set_key")).alias("set")).select("doc_id", "set.*")
@@ -225,3 +272,13 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
             .select("doc_id", F.col("n").alias("n_shingles"),
                     F.when(F.col("n") == 0, F.col("doc_id")).otherwise(F.coalesce("component", "least_id"))
                     .alias("component_id")))
+
+
+def keep_one_of_each(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The documents without the near duplicates of others, with all their columns.
+
+    The smallest id of each component stays, and so do all rows without an id.
+    """
+    copies = (near_duplicates(documents, id_column, text_column).where("doc_id <> component_id")
+              .select(F.col("doc_id").alias("_copy_id")))
+    return documents.join(copies, F.col(id_column).cast("long") == F.col("_copy_id"), "left_anti")

@@ -68,26 +68,26 @@ def quality_ledger(spark: SparkSession, root: str) -> DataFrame:
                          "failed_rules", F.lit(quality_rules.CURRENT_POLICY).alias("policy"))
 
 
-def _held_out(parts: int, part: int) -> Column:
+def held_out(parts: int, part: int) -> Column:
     """Documents whose labels are kept for judging a classifier; it never learns from them."""
     return F.crc32(F.col("doc_id").cast("string")) % parts == part
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document from a classifier trained on four fifths of the labelled ones."""
-    documents, held_out = _table(spark, root, "documents"), _held_out(5, 0)
-    model = quality_classifier.train(documents, _table(spark, root, "labels"), ~held_out)
+    documents, is_held_out = _table(spark, root, "documents"), held_out(5, 0)
+    model = quality_classifier.train(documents, _table(spark, root, "labels"), ~is_held_out)
     score = quality_classifier.score_column(F.col("text"), model)
-    return (documents.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return (documents.select("doc_id", is_held_out.alias("held_out"), score.alias("score"))
             .withColumn("predicted", (F.col("score") >= DECISION_SCORE).cast("int")))
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score of every document from a classifier trained on three quarters of the labelled ones."""
-    documents, held_out = _table(spark, root, "documents"), _held_out(4, 2)
-    model = toxicity.train(documents, _table(spark, root, "labels"), ~held_out)
+    documents, is_held_out = _table(spark, root, "documents"), held_out(4, 2)
+    model = toxicity.train(documents, _table(spark, root, "labels"), ~is_held_out)
     score = toxicity.score_column(F.col("text"), model)
-    return (documents.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return (documents.select("doc_id", is_held_out.alias("held_out"), score.alias("score"))
             .withColumn("predicted", (F.col("score") >= DECISION_SCORE).cast("int")))
 
 

@@ -16,8 +16,17 @@ _BASE = 0x5851F42D4C957F2D
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
+_KNOWN_POWERS: dict[int, np.ndarray] = {}
+
+
 def _powers(base: int, count: int) -> np.ndarray:
-    return np.concatenate([[np.uint64(1)], np.full(max(count - 1, 0), base, np.uint64)]).cumprod(dtype=np.uint64)[:count]
+    """base ** 0, base ** 1, ... as 64-bit numbers; kept for the next call."""
+    known = _KNOWN_POWERS.get(base)
+    if known is None or len(known) < count:
+        known = np.full(2 * count, base, np.uint64)
+        known[0] = 1
+        _KNOWN_POWERS[base] = known = known.cumprod(dtype=np.uint64)
+    return known[:count]
 
 
 def mix(values: np.ndarray) -> np.ndarray:
