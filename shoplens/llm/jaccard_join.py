@@ -100,7 +100,8 @@ def shingle_counts(documents: DataFrame, bits: int) -> np.ndarray:
         yield pa.RecordBatch.from_pydict({"counts": [counts.tobytes()]})
 
     parts = documents.select("text").mapInArrow(count, "counts binary").rdd
-    total = parts.map(lambda row: np.frombuffer(row[0], np.uint32).astype(np.uint64)).treeReduce(np.add, 2)
+    total = parts.map(lambda row: np.frombuffer(row[0], np.uint32).astype(np.uint64)).treeAggregate(
+        np.zeros(1 << bits, np.uint64), np.add, np.add, 2)
     return np.minimum(total, 0xFFFFFFFF).astype(np.uint32)
 
 

@@ -86,11 +86,11 @@ def measure(texts: DataFrame) -> DataFrame:
 
 
 def build_ledger(documents: DataFrame, text_column: str = "text") -> DataFrame:
-    """One row for each document: ``document`` (all its columns), the measurements and ``failed_rules``."""
+    """One row for each document: ``document`` (all its columns), the measurements, ``failed_rules`` and ``task``."""
     texts = documents.select(F.struct("*").alias("document"), F.col(text_column).alias("text"))
     failed = sum((F.when(F.expr(rule), F.lit(BIT[name])).otherwise(F.lit(0)) for name, rule in RULES.items()),
                  F.lit(0)).cast("long")
-    return measure(texts).withColumn("failed_rules", failed)
+    return measure(texts).withColumns({"failed_rules": failed, "task": F.spark_partition_id()})
 
 
 def passes(policy: str = CURRENT_POLICY) -> Column:
@@ -110,4 +110,6 @@ def ablations(ledger: DataFrame) -> DataFrame:
 
 def keep_passing(documents: DataFrame, policy: str = CURRENT_POLICY, text_column: str = "text") -> DataFrame:
     """The documents that pass a policy, with their own columns."""
-    return build_ledger(documents, text_column).where(passes(policy)).select("document.*")
+    # The task number is never negative. Asking for it keeps the optimiser from moving the filter below the
+    # measurements, where it would work them out again for every rule and word.
+    return build_ledger(documents, text_column).where(passes(policy) & (F.col("task") >= 0)).select("document.*")
