@@ -95,7 +95,8 @@ def forecast_features(spark: SparkSession, series: DataFrame, horizon: DataFrame
     ``is_history`` is true up to the key's last history date.
     """
     hist = series.select(key, "date", "revenue", "cogs")
-    rows = hist.unionByName(horizon.select(key, "date"), allowMissingColumns=True)
+    ahead = horizon.select(key, "date").join(hist.select(key, "date"), [key, "date"], "left_anti")
+    rows = hist.unionByName(ahead, allowMissingColumns=True)
     last = series.groupBy(key).agg(F.max("date").alias("_last"))
     rows = rows.join(last, key, "left").withColumn("is_history", F.col("date") <= F.col("_last")).drop("_last")
     days = calendar_days(spark, series, "2024-07-01").unionByName(horizon.select("date")).distinct()

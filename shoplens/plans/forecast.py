@@ -51,9 +51,10 @@ def prepare_forecast(spark: SparkSession, series: DataFrame, holidays: DataFrame
                      cache_token: str | None = None) -> ForecastContext:
     """Features, standardisation and the fitted ensemble for every series key.
 
-    With a ``cache_token`` (for instance the input folder), a context built
-    earlier in the same application for the same token, key and settings is
-    reused.
+    With a ``cache_token`` that names the state of the inputs (see
+    ``sources.tables.files_state``), a context built earlier in the same
+    application for the same token, key and settings is reused. Only the newest
+    context of each key is kept.
     """
     cache_key = None
     if cache_token is not None:
@@ -72,6 +73,8 @@ def prepare_forecast(spark: SparkSession, series: DataFrame, holidays: DataFrame
     ctx = ForecastContext(key, series, horizon, features, training, standardized, ens)
     if cache_key is not None:
         with _LOCK:
+            for old in [k for k in _CACHE if k[2] == key]:
+                del _CACHE[old]
             _CACHE[cache_key] = ctx
     return ctx
 

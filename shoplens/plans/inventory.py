@@ -18,6 +18,12 @@ def is_phantom() -> F.Column:
     """Flagged overstocked yet reporting stockout days in the same month."""
     return (F.col("overstock_flag") == 1) & (F.col("stockout_days") > 0)
 
+
+def needs_audit(max_stockout_days: int = 15) -> F.Column:
+    """Stock on hand yet more than ``max_stockout_days`` stockout days."""
+    return (F.col("stock_on_hand") > 0) & (F.col("stockout_days") > max_stockout_days)
+
+
 # Markdown scenarios (scenario number, markdown rate, sales speed multiple).
 MARKDOWN_SCENARIOS = [(1, 0.0, 1.0), (2, 0.4, 3.0), (3, 0.5, 4.0), (4, 0.6, 5.0)]
 
@@ -248,6 +254,37 @@ def overstock_capital_share(snapshots: DataFrame, products: DataFrame) -> DataFr
 
 def stock_audit_flags(snapshots: DataFrame, max_stockout_days: int = 15) -> DataFrame:
     """Snapshots to audit: stock on hand yet more than ``max_stockout_days`` stockout days."""
-    return (snapshots.where((F.col("stock_on_hand") > 0) & (F.col("stockout_days") > max_stockout_days))
+    return (snapshots.where(needs_audit(max_stockout_days))
             .select("product_id", "snapshot_date", "category", "stock_on_hand", "stockout_days",
                     "overstock_flag"))
+
+
+def replenishment_plan(snapshots: DataFrame, products: DataFrame) -> DataFrame:
+    """Purchase units of each segment for the month after the latest snapshots.
+
+    The usual intake (a twelfth of the last twelve months' receipts) is scaled by
+    the sales index of the month of year, the mean over all years of that month's
+    units sold against the year's mean month, and halved for segments that sell
+    slowly. Every (year, month) is reduced to one row per segment before anything
+    is compared.
+    """
+    month_number = F.col("year") * 12 + F.col("month") - 1
+    monthly = (snapshots.groupBy("segment", month_number.alias("month_number"))
+               .agg(F.sum("units_received").alias("received"), F.sum("units_sold").alias("sold")))
+    latest = monthly.agg(F.max("month_number").alias("latest"))
+    totals = monthly.groupBy("month_number").agg(F.sum("sold").alias("sold"))
+    year_mean = F.avg("sold").over(Window.partitionBy(F.floor(F.col("month_number") / 12)))
+    index = (totals.withColumn("ratio", F.when(year_mean > 0, F.col("sold") / year_mean)).join(F.broadcast(latest))
+             .where(F.col("month_number") % 12 == (F.col("latest") + 1) % 12)
+             .agg(F.coalesce(F.avg("ratio"), F.lit(1.0)).alias("season_index")))
+    intake = (monthly.join(F.broadcast(latest)).where(F.col("month_number") > F.col("latest") - 12)
+              .groupBy("segment").agg((F.sum("received") / 12.0).alias("base_units")))
+    next_month = F.col("latest") + 1
+    slow = F.coalesce(F.col("quadrant").isin("slow_lean", "slow_heavy"), F.lit(False))
+    plan = (segment_risk_matrix(snapshots, products).select("segment", slow.alias("is_slow")).join(intake, "segment", "left")
+            .join(F.broadcast(index)).join(F.broadcast(latest)))
+    return plan.select(
+        "segment", F.make_date(F.floor(next_month / 12).cast("int"), (next_month % 12 + 1).cast("int"), F.lit(1)).alias("plan_month"),
+        F.coalesce("base_units", F.lit(0.0)).alias("base_units"), "season_index", "is_slow",
+        (F.coalesce("base_units", F.lit(0.0)) * F.col("season_index") * F.when(F.col("is_slow"), 0.5).otherwise(1.0))
+        .alias("purchase_units"))

@@ -8,13 +8,14 @@ and returns the result as a lazy DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .plans import (customers, explain, features, forecast, inventory, models, profit, questions, reports,
                     seasonality, traffic)
 from .session import work_path
 from .sources import cleaning, ingest
-from .sources.tables import Tables, write_table
+from .sources.tables import Tables, files_state, write_table
 from .streaming import upsert
 
 
@@ -38,8 +39,8 @@ def _traffic(t: Tables) -> DataFrame:
     return cleaning.distinct_traffic(t.web_traffic)
 
 
-def _snapshots(t: Tables) -> DataFrame:
-    return cleaning.distinct_snapshots(t.inventory)
+def _snapshots(t: Tables, where: Column | None = None) -> DataFrame:
+    return cleaning.distinct_snapshots(t.inventory, where)
 
 
 def _store_series(t: Tables) -> DataFrame:
@@ -211,7 +212,7 @@ def phantom_inventory_rate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def phantom_inventory_profile(spark: SparkSession, root: str) -> DataFrame:
-    return inventory.phantom_inventory_profile(_snapshots(_t(spark, root)))
+    return inventory.phantom_inventory_profile(_snapshots(_t(spark, root), inventory.is_phantom()))
 
 
 def promo_usage_by_stock_state(spark: SparkSession, root: str) -> DataFrame:
@@ -235,7 +236,7 @@ def seasonal_stockout_map(spark: SparkSession, root: str) -> DataFrame:
 
 def liquidation_base(spark: SparkSession, root: str, year: int = 2022) -> DataFrame:
     t = _t(spark, root)
-    return inventory.liquidation_base(_snapshots(t), t.products, year)
+    return inventory.liquidation_base(_snapshots(t, F.col("year") == year), t.products, year)
 
 
 def markdown_scenarios(spark: SparkSession, root: str) -> DataFrame:
@@ -252,7 +253,12 @@ def overstock_capital_share(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stock_audit_flags(spark: SparkSession, root: str) -> DataFrame:
-    return inventory.stock_audit_flags(_snapshots(_t(spark, root)))
+    return inventory.stock_audit_flags(_snapshots(_t(spark, root), inventory.needs_audit()))
+
+
+def replenishment_plan(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return inventory.replenishment_plan(_snapshots(t), t.products)
 
 
 # --- customer value ---------------------------------------------------------
@@ -413,6 +419,10 @@ def standardized_features(spark: SparkSession, root: str) -> DataFrame:
 
 # --- forecast models and explanations -----------------------------------------
 
+# The tables a forecast is made from; a fitted ensemble is reused while their files stay the same.
+STORE_INPUTS = ("store_daily", "holiday_calendar", "promotions")
+CATEGORY_INPUTS = ("order_lines", "shop_orders", "products", "holiday_calendar", "promotions")
+
 # Training budget of the registered forecast queries. Spark fits one tree per
 # boosting round and one factorisation-machine step per iteration, each a
 # chain of jobs (about a third of a second on one machine), so the full
@@ -423,7 +433,7 @@ FORECAST_SPEC = models.EnsembleSpec(n_trees=60, fm_iterations=60, fm_step=0.03)
 def _store_context(spark: SparkSession, root: str, spec: models.EnsembleSpec = FORECAST_SPEC):
     t = _t(spark, root)
     return t, forecast.prepare_forecast(spark, _store_series(t), t.holiday_calendar, t.promotions, STORE,
-                                        spec, cache_token=f"stores:{root}")
+                                        spec, cache_token=files_state(spark, root, *STORE_INPUTS))
 
 
 def _single_member(spark: SparkSession, root: str, member: str) -> DataFrame:
@@ -501,7 +511,7 @@ def daily_forecast(spark: SparkSession, root: str, out: str | None = None) -> Da
     t = _t(spark, root)
     return forecast.run_daily_forecast(spark, _store_series(t), t.holiday_calendar, t.promotions, STORE,
                                        out or work_path(spark, "daily_forecast"), FORECAST_SPEC,
-                                       cache_token=f"stores:{root}")
+                                       cache_token=files_state(spark, root, *STORE_INPUTS))
 
 
 def daily_forecast_by_category(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -509,7 +519,7 @@ def daily_forecast_by_category(spark: SparkSession, root: str, out: str | None =
     series = profit.daily_sales_series(_delivered_lines(t), t.products)
     return forecast.run_daily_forecast(spark, series, t.holiday_calendar, t.promotions, "category",
                                        out or work_path(spark, "daily_forecast_by_category"), FORECAST_SPEC,
-                                       cache_token=f"categories:{root}")
+                                       cache_token=files_state(spark, root, *CATEGORY_INPUTS))
 
 
 # --- whole diagnostic jobs ----------------------------------------------------

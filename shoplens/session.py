@@ -9,6 +9,7 @@ splitting, no web UI).
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -45,13 +46,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Read from ``spark.checkpoint.dir`` (session conf or the context's
-    checkpoint directory). Only when neither is set, as in local runs and
-    tests, a fresh scratch folder is made and registered as the checkpoint dir.
+    checkpoint directory). When neither is set, a local run gets a fresh scratch
+    folder, which is registered as the checkpoint dir; a cluster has no folder
+    that all its machines share by itself, so there it is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[[^\]]*\])?", master):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all machines of {master} share")
         root = tempfile.mkdtemp(prefix="shoplens-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root

@@ -15,8 +15,9 @@ lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ..functions.numbers import parse_plain_decimal
 
@@ -43,9 +44,13 @@ def ledger_bucket() -> F.Column:
 def latest_version(df: DataFrame, keys: list[str], version: str, columns: list[str]) -> DataFrame:
     """One row per key: the row with the greatest ``version``; columns unchanged.
 
-    Rows that tie on key and version must be copies of each other.
+    Rows that tie on key and version must be copies of each other. Columns of
+    fixed width are taken one by one, which Spark aggregates by hash; text needs
+    a sort either way, so then one value holds the whole row.
     """
     payload = [c for c in columns if c not in keys]
+    if not any(isinstance(df.schema[c].dataType, StringType) for c in payload):
+        return df.groupBy(*keys).agg(*[F.max_by(c, version).alias(c) for c in payload]).select(*columns)
     latest = df.groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(c) for c in payload]), F.col(version)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in payload]).select(*columns)
@@ -88,15 +93,15 @@ def store_daily_current(store_daily: DataFrame) -> DataFrame:
     return latest_version(store_daily, ["store_id", "date"], "reported_at", STORE_COLUMNS)
 
 
-def distinct_snapshots(inventory: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Inventory with exact repeated snapshots once.
+def distinct_snapshots(inventory: DataFrame, where: Column | None = None) -> DataFrame:
+    """Inventory with exact repeated snapshots once; only those that ``where`` admits.
 
-    Rows equal in product and snapshot date are copies, so de-duplicating on
-    that key after pruning to ``columns`` keeps exactly one of each snapshot.
+    Rows equal in product and snapshot date are copies, so the filter can come
+    first, where it reaches the scan and spares the shuffle all other rows.
     """
-    key = ["product_id", "snapshot_date"]
-    cols = list(dict.fromkeys(key + (columns or inventory.columns)))
-    return inventory.select(*cols).dropDuplicates(key)
+    if where is not None:
+        inventory = inventory.where(where)
+    return inventory.dropDuplicates(["product_id", "snapshot_date"])
 
 
 def distinct_traffic(web_traffic: DataFrame, columns: list[str] | None = None) -> DataFrame:

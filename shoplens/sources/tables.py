@@ -25,6 +25,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def files_state(spark: SparkSession, root: str, *names: str) -> str:
+    """A digest of the tables' files: their paths, sizes and change times.
+
+    Any rewritten, added or removed file changes it.
+    """
+    parts = []
+    for name in names:
+        files = read_table(spark, root, name).select("_metadata.file_path", "_metadata.file_size",
+                                                     "_metadata.file_modification_time").distinct()
+        parts.append(files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first())
+    return f"{root}: {[tuple(p) for p in parts]}"
+
+
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a headed CSV export of a raw table; empty fields become null.
 
