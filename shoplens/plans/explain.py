@@ -23,18 +23,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .features import dense_features, tree_features
-from .models import MEASURES, TREE_MEMBERS, FittedEnsemble
+from .models import MEASURES, TREE_MEMBERS, Ensemble
 
 DENSE_MEMBERS = ["dense_small", "dense_large"]
 
 
-def tree_importance(spark: SparkSession, ens: FittedEnsemble, k: int = 15) -> DataFrame:
+def tree_importance(spark: SparkSession, ens: Ensemble, k: int = 15) -> DataFrame:
     """Gain-share importance of the 12 tree features per measure and tree member, top k."""
+    ens.fit(TREE_MEMBERS)
     rows = []
     for m in MEASURES:
         names = tree_features(m)
         for member in TREE_MEMBERS:
-            imp = ens.model(m, member).featureImportances.toArray()
+            imp = ens.model(m, member).gain
             total = float(sum(imp))
             for name, v in zip(names, imp):
                 rows.append((m, member, name, float(v) / total if total > 0 else 0.0))
@@ -52,13 +53,14 @@ def _feature_array(cols: list[str]) -> F.Column:
     return F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(float("nan"))) for c in cols])
 
 
-def shapley_attributions(ens: FittedEnsemble, n: int = 1000, seed: int = 42,
+def shapley_attributions(ens: Ensemble, n: int = 1000, seed: int = 42,
                          background: int = 16) -> DataFrame:
     """Per sampled history row, tree member, measure and feature: value and attribution.
 
     Attributions are in the member's own output space (log or square-root
     scale for the transformed members).
     """
+    ens.fit(TREE_MEMBERS)
     key = ens.key
     history = ens.features.where(F.col("is_history"))
     sample = seeded_sample(history, n, seed, key)
@@ -79,7 +81,7 @@ def shapley_attributions(ens: FittedEnsemble, n: int = 1000, seed: int = 42,
         steps = pairs.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(d))))
         hybrid = F.transform(F.sequence(F.lit(0), F.lit(d - 1)), lambda j: F.when(
             F.array_position(F.col("perm"), j) - 1 < F.col("k"), F.col("x")[j]).otherwise(F.col("z")[j]))
-        steps = steps.withColumn("tree_x", array_to_vector(hybrid))
+        steps = steps.withColumn("tree_x", hybrid)
         for member in TREE_MEMBERS:
             scored = ens.model(m, member).transform(steps).select(key, "date", "bg_idx", "k", "perm", "x",
                                                                    F.col("prediction").alias("out"))
@@ -114,7 +116,7 @@ def top_feature_dependence(attributions: DataFrame, summary: DataFrame, key: str
         "measure", "member", "feature", key, "date", "feature_value", "attribution")
 
 
-def permutation_importance(ens: FittedEnsemble, repeats: int = 3, seed: int = 42,
+def permutation_importance(ens: Ensemble, repeats: int = 3, seed: int = 42,
                            bucket_rows: int = 10000) -> DataFrame:
     """Mean fall in R-squared of each dense member's own predictions per shuffled feature.
 
@@ -123,6 +125,7 @@ def permutation_importance(ens: FittedEnsemble, repeats: int = 3, seed: int = 42
     takes. R-squared is taken against the unshuffled predictions, so the
     unshuffled baseline is 1.
     """
+    ens.fit(DENSE_MEMBERS)
     key = ens.key
     history = ens.features.where(F.col("is_history"))
     n_rows = history.count()
@@ -148,7 +151,7 @@ def permutation_importance(ens: FittedEnsemble, repeats: int = 3, seed: int = 42
         shuffled = shuffled.withColumn("dense_x", array_to_vector(F.transform(
             F.col("z"), lambda v, i: F.when(i == F.col("f"), F.col("z_donor")[i]).otherwise(v))))
         base_vec = base.withColumn("dense_x", array_to_vector(F.col("z")))
-        for member in ("dense_small", "dense_large"):
+        for member in DENSE_MEMBERS:
             model = ens.model(m, member)
             p0 = model.transform(base_vec).select(key, "date", F.col("prediction").alias("p0"))
             p1 = model.transform(shuffled).select(key, "date", "rep", "f", F.col("prediction").alias("p1"))

@@ -3,10 +3,10 @@
 ``prepare_forecast`` builds everything the members need once: the horizon,
 the feature table (materialised with ``checkpoint`` into the session's shared
 checkpoint folder, which cuts the long lineage of the seasonal factors before
-the fits), the training frame, the standardisation and the fitted ensemble.
-The anchor forecast and calibration follow the ensemble. Fitted ensembles
-are kept per Spark application and cache token, so queries that explain or
-score the same ensemble do not retrain it.
+the fits), the training frame, the standardisation and the ensemble, whose
+members are fitted when first asked for. The anchor forecast and calibration
+follow the ensemble. Ensembles are kept per Spark application and cache token,
+so queries that explain or score the same members do not retrain them.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ class ForecastContext:
     features: DataFrame
     training_frame: DataFrame
     standardized: DataFrame
-    ensemble: models.FittedEnsemble
+    ensemble: models.Ensemble
     _predictions: DataFrame | None = None
 
     def predictions(self) -> DataFrame:
@@ -49,7 +49,7 @@ _LOCK = threading.Lock()
 def prepare_forecast(spark: SparkSession, series: DataFrame, holidays: DataFrame, promotions: DataFrame,
                      key: str, spec: models.EnsembleSpec = models.EnsembleSpec(),
                      cache_token: str | None = None) -> ForecastContext:
-    """Features, standardisation and the fitted ensemble for every series key.
+    """Features, standardisation and the ensemble for every series key.
 
     With a ``cache_token`` that names the state of the inputs (see
     ``sources.tables.files_state``), a context built earlier in the same
@@ -69,7 +69,7 @@ def prepare_forecast(spark: SparkSession, series: DataFrame, holidays: DataFrame
     features = feat.forecast_features(spark, series, horizon, holidays, promotions, factors, key).checkpoint()
     training = feat.forecast_training_frame(series, key, spec.holdout_year)
     standardized = feat.standardized_features(features, spec.holdout_year)
-    ens = models.fit_ensemble(features, training, standardized, key, spec)
+    ens = models.prepare_ensemble(features, training, standardized, key, spec)
     ctx = ForecastContext(key, series, horizon, features, training, standardized, ens)
     if cache_key is not None:
         with _LOCK:
@@ -80,7 +80,8 @@ def prepare_forecast(spark: SparkSession, series: DataFrame, holidays: DataFrame
 
 
 def member_forecasts(ctx: ForecastContext, members: list[str]) -> DataFrame:
-    return ctx.predictions().where(F.col("member").isin(members))
+    """The named members' predictions; only these members are fitted."""
+    return models.member_predictions(ctx.ensemble, members=members)
 
 
 def ensemble(ctx: ForecastContext, uplift: float = 1.12) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The seven-member forecast ensemble, trained with Spark ML over all series at once.
+"""The seven-member forecast ensemble, trained over all series at once.
 
 Each target measure (revenue, cogs) gets one model per member, fitted on the
 year-normalised label of every series key pooled together; the normalised
@@ -21,6 +21,7 @@ mean into money with the base-year level and the yearly uplift.
 
 from __future__ import annotations
 
+import math
 import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -29,7 +30,6 @@ from dataclasses import dataclass, field
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import (
     FMRegressor,
-    GBTRegressor,
     GeneralizedLinearRegression,
     LinearRegression,
 )
@@ -37,6 +37,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.stats import regression_metrics
+from ..operators import boosting
 from .features import YEAR_ORIGIN, dense_features, tree_features
 
 MEASURES = ["revenue", "cogs"]
@@ -68,8 +69,8 @@ class EnsembleSpec:
 
 
 @dataclass
-class FittedEnsemble:
-    """Fitted members per measure, the feature scaling and the data they saw."""
+class Ensemble:
+    """The members fitted so far per measure, the feature scaling and the data they learn from."""
 
     key: str
     spec: EnsembleSpec
@@ -78,8 +79,17 @@ class FittedEnsemble:
     scaling: dict
     models: dict = field(default_factory=dict)
     fit_seconds: dict = field(default_factory=dict)
+    _lock: threading.Lock = field(default_factory=threading.Lock, repr=False)
+
+    def fit(self, members: list[str]) -> None:
+        """Fit those of ``members`` that have no model yet, for both measures."""
+        with self._lock:
+            missing = [(m, member) for m in MEASURES for member in members if (m, member) not in self.models]
+            if missing:
+                _fit_members(self, missing)
 
     def model(self, measure: str, member: str):
+        self.fit([member])
         return self.models[(measure, member)]
 
 
@@ -87,11 +97,10 @@ def _label(measure: str) -> str:
     return f"{measure}_label"
 
 
-def tree_vector(df: DataFrame, measure: str, out: str = "tree_x") -> DataFrame:
-    """Assemble the 12 tree features into a vector (a missing Tet offset becomes NaN)."""
-    cols = tree_features(measure)
-    prepared = df.withColumns({c: F.col(c).cast("double") for c in cols})
-    return VectorAssembler(inputCols=cols, outputCol=out, handleInvalid="keep").transform(prepared)
+def tree_values(df: DataFrame, measure: str, out: str = "tree_x") -> DataFrame:
+    """The 12 tree features as an array (a missing Tet offset becomes NaN)."""
+    return df.withColumn(out, F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(math.nan))
+                                        for c in tree_features(measure)]))
 
 
 def dense_vector(df: DataFrame, measure: str, scaling: dict, out: str = "dense_x") -> DataFrame:
@@ -111,39 +120,8 @@ def scaling_table(standardized: DataFrame) -> dict:
     return out
 
 
-def _gbt(spec: EnsembleSpec, label: str, n_trees: int | None = None) -> GBTRegressor:
-    return GBTRegressor(featuresCol="tree_x", labelCol=label, maxIter=n_trees or spec.n_trees,
-                        stepSize=spec.learning_rate, maxDepth=spec.max_depth,
-                        minInstancesPerNode=spec.min_instances_per_node, lossType="squared",
-                        seed=spec.seed, subsamplingRate=1.0)
-
-
-def best_round(errors: list[float], patience: int) -> int:
-    """Number of rounds to keep: the best holdout round, stopping after ``patience`` rounds without gain."""
-    best, best_at = float("inf"), 0
-    for i, err in enumerate(errors):
-        if err < best:
-            best, best_at = err, i
-        elif i - best_at >= patience:
-            break
-    return best_at + 1
-
-
-def _fit_early_stopped(spec: EnsembleSpec, label: str, train: DataFrame, holdout: DataFrame):
-    """Boosted trees with early stopping on the holdout rows.
-
-    All rounds are fitted on the training rows; the holdout loss after every
-    round comes from one ``evaluateEachIteration`` pass. Training stops
-    ``patience`` rounds after the best round, and the model keeps the trees up
-    to the best round (refitted with that many rounds, which gives the same
-    trees because tree building is deterministic without subsampling).
-    """
-    model = _gbt(spec, label).fit(train)
-    errors = model.evaluateEachIteration(holdout, "squared")
-    keep = best_round(list(errors), spec.patience)
-    if keep < model.getNumTrees:
-        model = _gbt(spec, label, keep).fit(train)
-    return model
+def _boosting(spec: EnsembleSpec, patience: int | None = None) -> boosting.Settings:
+    return boosting.Settings(spec.n_trees, spec.learning_rate, spec.max_depth, spec.min_instances_per_node, patience)
 
 
 def _fit_huber(df: DataFrame, label: str, spec: EnsembleSpec):
@@ -163,26 +141,31 @@ def _fit_huber(df: DataFrame, label: str, spec: EnsembleSpec):
     return model
 
 
-def fit_ensemble(features: DataFrame, training_frame: DataFrame, standardized: DataFrame, key: str,
-                 spec: EnsembleSpec = EnsembleSpec()) -> FittedEnsemble:
-    """Fit every member for both measures on the training rows of all series.
+def prepare_ensemble(features: DataFrame, training_frame: DataFrame, standardized: DataFrame, key: str,
+                     spec: EnsembleSpec = EnsembleSpec()) -> Ensemble:
+    """An ensemble over the training rows of all series, its members fitted when first asked for.
 
     ``features`` should already be materialised (checkpointed) by the caller.
-    Members are fitted concurrently from a thread pool: each fit is a chain
-    of small Spark jobs, so running them side by side keeps the cluster busy.
     """
-    scaling = scaling_table(standardized)
     rows = features.where(F.col("is_history")).join(
         training_frame.select(key, "date", "revenue_label", "cogs_label", "is_validation"), [key, "date"])
-    ens = FittedEnsemble(key=key, spec=spec, features=features, train=rows, scaling=scaling)
+    return Ensemble(key=key, spec=spec, features=features, train=rows, scaling=scaling_table(standardized))
+
+
+def _fit_members(ens: Ensemble, tasks: list[tuple[str, str]]) -> None:
+    """Fit the given (measure, member) pairs side by side.
+
+    Each fit is a chain of small Spark jobs, so a thread pool that submits them
+    together keeps the cluster busy.
+    """
+    key, spec = ens.key, ens.spec
     prepared = {}
-    for m in MEASURES:
-        d = dense_vector(tree_vector(rows, m), m, scaling).where(F.col(_label(m)).isNotNull())
+    for m in dict.fromkeys(measure for measure, _ in tasks):
+        d = dense_vector(tree_values(ens.train, m), m, ens.scaling).where(F.col(_label(m)).isNotNull())
         d = d.select(key, "date", "is_validation", _label(m), "tree_x", "dense_x",
                      F.log1p(F.col(_label(m))).alias("log_label"),
                      F.sqrt(F.greatest(F.col(_label(m)), F.lit(0.0))).alias("sqrt_label")).cache()
         prepared[m] = d
-    lock = threading.Lock()
 
     def run(task):
         m, member = task
@@ -191,11 +174,11 @@ def fit_ensemble(features: DataFrame, training_frame: DataFrame, standardized: D
         train = d.where(~F.col("is_validation"))
         label = _label(m)
         if member == "boosted":
-            model = _fit_early_stopped(spec, label, train, d.where(F.col("is_validation")))
+            model = boosting.fit(d, label, "is_validation", [key, "date"], _boosting(spec, spec.patience))
         elif member == "log_boosted":
-            model = _gbt(spec, "log_label").fit(train)
+            model = boosting.fit(train, "log_label", "is_validation", [key, "date"], _boosting(spec))
         elif member == "sqrt_boosted":
-            model = _gbt(spec, "sqrt_label").fit(train)
+            model = boosting.fit(train, "sqrt_label", "is_validation", [key, "date"], _boosting(spec))
         elif member == "tweedie":
             model = GeneralizedLinearRegression(
                 featuresCol="dense_x", labelCol=label, family="tweedie", variancePower=1.5, linkPower=0.0,
@@ -207,30 +190,27 @@ def fit_ensemble(features: DataFrame, training_frame: DataFrame, standardized: D
             model = FMRegressor(featuresCol="dense_x", labelCol=label, factorSize=size,
                                 stepSize=spec.fm_step, maxIter=spec.fm_iterations, solver="adamW",
                                 regParam=1e-4, seed=spec.seed).fit(train)
-        with lock:
-            ens.models[(m, member)] = model
-            ens.fit_seconds[(m, member)] = round(time.perf_counter() - started, 2)
+        ens.models[(m, member)] = model
+        ens.fit_seconds[(m, member)] = round(time.perf_counter() - started, 2)
 
-    tasks = [(m, member) for m in MEASURES for member in MEMBERS]
     with ThreadPoolExecutor(max_workers=spec.parallelism or len(tasks)) as pool:
         list(pool.map(run, tasks))
     for d in prepared.values():
         d.unpersist()
-    return ens
 
 
-def scoring_rows(ens: FittedEnsemble) -> DataFrame:
+def scoring_rows(ens: Ensemble) -> DataFrame:
     """Holdout-year history rows and horizon rows, the dates the ensemble predicts."""
     f = ens.features
     holdout = F.col("is_history") & ((F.col("yr") + YEAR_ORIGIN) == ens.spec.holdout_year)
     return f.where(holdout | ~F.col("is_history"))
 
 
-def raw_output(ens: FittedEnsemble, df: DataFrame, measure: str, member: str) -> DataFrame:
+def raw_output(ens: Ensemble, df: DataFrame, measure: str, member: str) -> DataFrame:
     """The member's own model output (before mapping back) as column ``raw``."""
     model = ens.model(measure, member)
     if member in TREE_MEMBERS:
-        scored = model.transform(tree_vector(df, measure))
+        scored = model.transform(tree_values(df, measure))
     else:
         scored = model.transform(dense_vector(df, measure, ens.scaling))
     return scored.withColumnRenamed("prediction", "raw")
@@ -244,10 +224,11 @@ def map_back(member: str, raw: F.Column) -> F.Column:
     return raw
 
 
-def member_predictions(ens: FittedEnsemble, rows: DataFrame | None = None,
+def member_predictions(ens: Ensemble, rows: DataFrame | None = None,
                        members: list[str] = MEMBERS) -> DataFrame:
     """(key, date, measure, member, prediction) on the normalised scale."""
     rows = scoring_rows(ens) if rows is None else rows
+    ens.fit(members)
     key = ens.key
     parts = []
     for m in MEASURES:

@@ -423,14 +423,8 @@ def standardized_features(spark: SparkSession, root: str) -> DataFrame:
 STORE_INPUTS = ("store_daily", "holiday_calendar", "promotions")
 CATEGORY_INPUTS = ("order_lines", "shop_orders", "products", "holiday_calendar", "promotions")
 
-# Training budget of the registered forecast queries. Spark fits one tree per
-# boosting round and one factorisation-machine step per iteration, each a
-# chain of jobs (about a third of a second on one machine), so the full
-# budgets of ``EnsembleSpec`` (1,000 trees, 200 steps) are left to batch runs.
-FORECAST_SPEC = models.EnsembleSpec(n_trees=60, fm_iterations=60, fm_step=0.03)
 
-
-def _store_context(spark: SparkSession, root: str, spec: models.EnsembleSpec = FORECAST_SPEC):
+def _store_context(spark: SparkSession, root: str, spec: models.EnsembleSpec = models.EnsembleSpec()):
     t = _t(spark, root)
     return t, forecast.prepare_forecast(spark, _store_series(t), t.holiday_calendar, t.promotions, STORE,
                                         spec, cache_token=files_state(spark, root, *STORE_INPUTS))
@@ -510,7 +504,7 @@ def permutation_importance(spark: SparkSession, root: str) -> DataFrame:
 def daily_forecast(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = _t(spark, root)
     return forecast.run_daily_forecast(spark, _store_series(t), t.holiday_calendar, t.promotions, STORE,
-                                       out or work_path(spark, "daily_forecast"), FORECAST_SPEC,
+                                       out or work_path(spark, "daily_forecast"),
                                        cache_token=files_state(spark, root, *STORE_INPUTS))
 
 
@@ -518,7 +512,7 @@ def daily_forecast_by_category(spark: SparkSession, root: str, out: str | None =
     t = _t(spark, root)
     series = profit.daily_sales_series(_delivered_lines(t), t.products)
     return forecast.run_daily_forecast(spark, series, t.holiday_calendar, t.promotions, "category",
-                                       out or work_path(spark, "daily_forecast_by_category"), FORECAST_SPEC,
+                                       out or work_path(spark, "daily_forecast_by_category"),
                                        cache_token=files_state(spark, root, *CATEGORY_INPUTS))
 
 

@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from shoplens import queries
 from shoplens.plans import explain, forecast, models
 from shoplens.sources import cleaning
 from shoplens.sources.tables import Tables
@@ -111,11 +112,29 @@ def test_forecast_job_writes_csv(spark, ctx, tmp_path):
     assert header == "store_id,Date,Revenue,COGS"
 
 
-def test_best_round_patience():
-    errors = [5, 4, 3, 3.5, 3.6, 3.7, 2.9, 3.0, 3.1, 3.2]
-    assert models.best_round(errors, 3) == 3
-    assert models.best_round(errors, 10) == 7
-    assert models.best_round([1.0], 50) == 1
+def test_registered_queries_train_every_tree(spark, root_sf001):
+    queries.log_boosted_forecaster(spark, root_sf001)
+    _, c = queries._store_context(spark, root_sf001)
+    fitted = {k for k, _ in c.ensemble.models.items()}
+    assert fitted == {("revenue", "log_boosted"), ("cogs", "log_boosted")}
+    assert all(c.ensemble.models[k].n_trees == 1000 for k in fitted)
+
+
+def test_attribution_summary_follows_from_attributions(ctx):
+    _, c = ctx
+    atts = explain.shapley_attributions(c.ensemble, n=20, background=4).checkpoint()
+    rows = atts.toPandas()
+    rows["size"] = rows.attribution.abs()
+    expected = rows.groupby(["measure", "member", "feature"])["size"].mean()
+    summary = explain.attribution_summary(atts)
+    got = summary.toPandas()
+    assert len(got) == len(expected) == 2 * 3 * 12
+    for _, group in got.groupby(["measure", "member"]):
+        order = group.sort_values(["mean_abs_attribution", "feature"], ascending=[False, True])
+        assert list(order["rank"]) == list(range(1, 13)) and list(order.is_top) == [True] + [False] * 11
+    for r in got.itertuples():
+        assert r.mean_abs_attribution == pytest.approx(expected[(r.measure, r.member, r.feature)])
+    assert explain.top_feature_dependence(atts, summary, "store_id").count() == 2 * 3 * 20
 
 
 def test_ensemble_beats_flat_level_on_holdout(ctx):
