@@ -34,7 +34,9 @@ def _bucket_versions(spark: SparkSession, table: str) -> dict[int, list[int]]:
     """bucket -> versions present, from the table's file listing."""
     try:
         files = spark.read.parquet(table).inputFiles()
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or no files in it
+            raise
         return {}
     found: dict[int, set[int]] = {}
     for f in files:
