@@ -1,24 +1,32 @@
-"""Licence notices in documents, found by a trained classifier and confirmed by templates.
+"""Licence notices in documents, found by names and standard texts and judged by a trained classifier.
 
-A sentence's words and word pairs, hashed, are the inputs of a multinomial
-logistic regression over licence families and the class ``unknown``. It learns
-from notice templates with words left out or put in, against sentences of the
-corpus and templates with their words in disorder. The least probability that
-counts as a finding is calibrated on corpus sentences kept out of training. A
-predicted family must also hold most word pairs of one of its templates.
+A text is read paragraph by paragraph, so a notice may be wrapped over lines, also
+inside a comment block. A passage may be a notice if it names a licence together with
+words that grant it ("released under", "subject to the terms of", "License:"), if it is
+a heading that holds just the name, or if it has most word pairs of a standard text that
+does not name its licence, such as the MIT permission. Versions are read from the text:
+``gpl-2.0`` and ``gpl-3.0`` are told apart, and ``gpl`` is a notice without a version.
 
-Confirmation needs a word pair of some template, so texts without any are
-settled by a table lookup for each word, and only the others are classified.
+The passage's words and word pairs, hashed, are the inputs of a multinomial logistic
+regression over the licences and the class ``unknown``. It learns from notices with
+words left out or put in, against sentences of the corpus and standard texts with their
+words in disorder. The least probability that counts as a finding is calibrated on corpus
+sentences kept out of training.
+
+Texts without any word that all notices have one of are settled by a table lookup for
+each word, and only the others are read.
 
 Defined results: null and empty texts have no findings; notices are found
 wherever they stand in a text of any length, and each occurrence is listed; rows
-are scanned one by one, so repeated rows get equal results.
+are scanned one by one, so repeated rows get equal results. Only the licences of
+``TEMPLATES`` are known, and only notices in English.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,42 +36,119 @@ from pyspark.sql import functions as F
 
 from .chunk_cache import ChunkCache, slices
 
-#: Notices by which each licence family is declared.
-TEMPLATES: dict[str, tuple[str, ...]] = {
-    "apache-2.0": ("Licensed under the Apache License, Version 2.0.",
-                   "This project is released under the Apache License 2.0."),
-    "bsd-3-clause": ("Released under the BSD 3-Clause License.",
-                     "Redistribution and use in source and binary forms, with or without modification, are permitted."),
-    "cc-by-4.0": ("Licensed under CC BY 4.0.",
-                  "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    "cc-by-nc-4.0": ("Licensed under CC BY-NC 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 License."),
-    "cc-by-sa-4.0": ("Licensed under CC BY-SA 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 License."),
-    "gpl-3.0": ("This work is licensed under the GNU General Public License, version 3.",
-                "Released under the GNU GPL version 3."),
-    "mit": ("Released under the MIT License.",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software."),
-    "mpl-2.0": ("This file is subject to the terms of the Mozilla Public License, version 2.0.",),
+#: How a licence is granted by its name.
+GRANTS = ("Licensed under the {}.", "Released under the {}.", "This file is subject to the terms of the {}.",
+          "You can redistribute it and/or modify it under the terms of the {}.", "SPDX-License-Identifier: {}",
+          "Available under a {} license.", "Governed by the {}.", "Distributed with the {}.", "License: {}", "{}")
+#: Names of each licence, from which the classifier's examples of notices are made.
+TITLES: dict[str, tuple[str, ...]] = {
+    "apache": ("Apache License, Version 2.0", "Apache-2.0"),
+    "bsd-2-clause": ("BSD 2-Clause License", "Simplified BSD License"),
+    "bsd-3-clause": ("BSD 3-Clause License", "New BSD License"),
+    "cc0": ("CC0 1.0 Universal", "Creative Commons Zero"),
+    **{f"cc-{kind}": (f"CC {kind.upper()} 4.0", f"Creative Commons {title} 4.0 International License")
+       for kind, title in {"by": "Attribution", "by-nc": "Attribution-NonCommercial", "by-sa": "Attribution-ShareAlike",
+                           "by-nd": "Attribution-NoDerivatives", "by-nc-sa": "Attribution-NonCommercial-ShareAlike",
+                           "by-nc-nd": "Attribution-NonCommercial-NoDerivatives"}.items()},
+    "agpl": ("GNU Affero General Public License, version 3", "AGPLv3"),
+    "lgpl": ("GNU Lesser General Public License, version 2.1", "LGPL-3.0"),
+    "gpl": ("GNU General Public License as published by the Free Software Foundation, either version 3 of the License",
+            "GNU GPL version 3"),
+    "isc": ("ISC License",),
+    "mit": ("MIT License", "MIT"),
+    "mpl": ("Mozilla Public License, v. 2.0", "MPL-2.0"),
+    "unlicense": ("Unlicense",),
+}
+#: Standard texts that do not name their licence.
+BODIES: dict[str, tuple[str, ...]] = {
+    "bsd-3-clause": ("Redistribution and use in source and binary forms, with or without modification, are permitted.",),
+    "cc0": ("To the extent possible under law, the author has waived all copyright and related or neighboring rights.",
+            "The authors have dedicated all copyright and related and neighboring rights to the public domain worldwide."),
+    "isc": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted.",),
+    "mit": ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software.",),
+    "unlicense": ("This is free and unencumbered software released into the public domain.",),
     "all-rights-reserved": ("All rights reserved.",),
 }
+#: Notices by which each licence is declared.
+TEMPLATES: dict[str, tuple[str, ...]] = {
+    license: (*(grant.format(title) for title in TITLES.get(license, ()) for grant in GRANTS), *BODIES.get(license, ()))
+    for license in (*TITLES, "all-rights-reserved")}
 FAMILIES = ("unknown", *TEMPLATES)
 
 #: Documents whose sentences stand for the class ``unknown`` in training, at most.
 UNKNOWN_DOCUMENTS = 500
 UNKNOWN_SENTENCES = 4000
-VARIANTS = 60
+#: Changed copies of all notices of a licence together.
+VARIANTS = 240
 BUCKETS = 1 << 15
 EPOCHS = 10
-#: Share of a template's word pairs that a sentence must hold.
-LEAST_MATCH = 0.75
+#: Share of a standard text's word pairs that a passage must hold.
+LEAST_MATCH = 0.6
 #: Share of unknown sentences that may pass the least probability.
 FALSE_FINDINGS = 0.001
 
 FINDINGS = "array<struct<family: string, probability: double, template_match: double, sentence: string>>"
 
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n+")
-_EDGES = ".,;:!?()[]\"'*"
+#: An empty line, also one that holds only the marks of a comment block.
+_PARAGRAPH_END = re.compile(r"\n[^\w\n]*(?=\n)")
+_EDGES = ".,;:!?()[]\"'*#/%<>-“”‘’"
+
+
+def _pattern(text: str) -> str:
+    """A pattern in which a space stands for whatever separates two words of a sentence."""
+    return text.replace("LICENSE", "licen[cs]e").replace(" ", r"[^\w.;!?]+")
+
+
+_NC, _ND, _SA = (rf"(?:[^\w.;!?]*(?:{kind}))" for kind in ("nc|non-?commercial", "nd|no-?deriv(?:ative)?s?(?: works)?", "sa|share-?alike"))
+_BY = r"\b(?:cc[^\w.;!?]*by|creative[^\w.;!?]+commons[^\w.;!?]+(?:\(?cc\)?[^\w.;!?]+)?(?:by|attribution))"
+#: What names a licence; the first that fits at a place counts.
+NAMES: dict[str, str] = {
+    "apache": _pattern(r"\bapache (?:software )?LICENSE|\bapache(?=[^\w.;!?]*v?2(?:\.0)?\b)"),
+    "bsd-2-clause": _pattern(r"\b(?:bsd (?:2|two) clause|(?:2|two) clause bsd|simplified bsd|freebsd LICENSE)\b"),
+    "bsd-3-clause": _pattern(r"\b(?:bsd (?:3|three) clause|(?:3|three) clause bsd|(?:new|modified|revised) bsd)\b"),
+    "cc0": _pattern(r"\bcc0\b|\bcreative commons zero\b"),
+    "cc-by-nc-nd": _BY + _NC + _ND + r"\b",
+    "cc-by-nc-sa": _BY + _NC + _SA + r"\b",
+    "cc-by-nc": _BY + _NC + r"\b",
+    "cc-by-nd": _BY + _ND + r"\b",
+    "cc-by-sa": _BY + _SA + r"\b",
+    "cc-by": _BY + r"\b",
+    "agpl": _pattern(r"\b(?:gnu )?affero (?:general public LICENSE|gpl)|\bagpl(?=\b|v?\d)"),
+    "lgpl": _pattern(r"\b(?:gnu )?(?:lesser|library) (?:general public LICENSE|gpl)|\b(?:gnu )?lgpl(?=\b|v?\d)"),
+    "gpl": _pattern(r"\b(?:gnu )?general public LICENSE|\b(?:gnu )?gpl(?=\b|v?\d)"),
+    "isc": _pattern(r"\bisc LICENSEd?\b|(?-i:\bISC\b)"),
+    "mit": _pattern(r"\b(?:mit|expat|x11) LICENSEd?\b|(?-i:\bMIT\b)"),
+    "mpl": _pattern(r"\bmozilla public LICENSE|\bmpl(?=\b|v?\d)"),
+    "unlicense": r"\bunlicen[cs]e\b",
+}
+VERSIONED = {"apache", "cc0", "agpl", "lgpl", "gpl", "mpl", *(name for name in NAMES if name.startswith("cc-"))}
+_NAME = re.compile("|".join(f"({pattern})" for pattern in NAMES.values()), re.I)
+_NUMBER = r"(\d(?:\.\d)?)(?!\w|\.\d)"
+_VERSION_AFTER = re.compile(r"(?:(?:\W*\(\w+\))?[^\w.;!?]*|[^\d.!?]{0,150}?\bv(?:ersion|\.)?[^\w;!?]*)v?" + _NUMBER, re.I)
+_VERSION_BEFORE = re.compile(r"\bv(?:ersion)?\W*" + _NUMBER + r"[^.;!?]{0,60}\bof\W+the\W+$", re.I)
+#: Words before or after a name by which the licence is granted.
+_GRANT_BEFORE = re.compile(
+    r"\b(?:licen[cs]ed|under(?=\W+(?:[\w.]+\W+){0,5}$)|terms|conditions|subject\W+to|(?:governed|covered)\W+by|"
+    r"(?:released|distributed|available|published|shared|comes|shipped)\W+(?:with|by|via|as)(?=\W+(?:[\w.]+\W+){0,5}$)|uses(?=\W+(?:\w+\W+)?$))\b|"
+    r"\b(?:licen[cs]e|[\w-]*identifier)\s*:", re.I)
+#: What must stand right before a name that is also an ordinary word or abbreviation.
+_GRANT_OF_SHORT_NAME = re.compile(
+    r"\b(?:under|licen[cs]ed?|identifier|terms\W+of)\W+(?:(?:the|an?|terms|of|either|both|and|or|version|apache|bsd|[\w.]*\d[\w.]*)\W+){0,8}$",
+    re.I)
+_GRANT_AFTER = re.compile(r"(?:[^\w.;!?]+[\w.]+){0,6}?[^\w.;!?]*\b(?:licen[cs]ed|applies|apply|governs?|covers?)\b", re.I)
+#: Characters before a name in which the granting words stand.
+GRANT_REACH = 200
+#: Words of a paragraph that counts as a heading.
+HEADING_WORDS = 12
+#: Every name and standard text has one of these in some word.
+_SIGNS = re.compile(r"licen[cs]e|apache|bsd|cc0|\bcc\b|cc-by|creative|gpl|affero|mpl|(?-i:\b(?:MIT|ISC)\b)|reserved|permission|granted|"
+                    r"redistribution|binary|unencumbered|domain|waived|neighboring", re.I)
+
+#: Characters after the BSD permission in which its conditions stand.
+BSD_CONDITIONS = 3000
+_BSD_START = re.compile(r"redistribution\W+and\W+use\W+in\W+source", re.I)
 
 
 def clean_word(word: str) -> str:
@@ -84,6 +169,71 @@ def inputs(words: list[str]) -> np.ndarray:
     return np.fromiter((zlib.crc32(g.encode()) % BUCKETS for g in sorted(grams)), np.int64, len(grams))
 
 
+def passage_words(passage: str) -> list[str]:
+    """The words of a possible notice without numbers, and with one word for each licence however its name is written."""
+    named = _NAME.sub(lambda name: f" license={list(NAMES)[name.lastindex - 1]} ", passage)
+    return [w for w in words_of(named) if not re.fullmatch(r"v?[\d.]+", w)]
+
+
+def named_passages(paragraph: str) -> Iterator[tuple[int, int, str, str, float]]:
+    """Start, end, licence, version and match of each place where a licence is granted by its name."""
+    heading = len(paragraph.split()) <= HEADING_WORDS
+    for name in _NAME.finditer(paragraph):
+        license = list(NAMES)[name.lastindex - 1]
+        start, end, version = name.start(), name.end(), ""
+        reach = max(0, start - GRANT_REACH)
+        # Only the name's own sentence can grant it; a line break does not end a sentence.
+        reach += max((m.end() for m in re.finditer(r"[.!?]\s+", paragraph[reach:start])), default=0)
+        before = paragraph[reach:start]
+        if license in VERSIONED:
+            if number := _VERSION_BEFORE.search(before):
+                version = number[1]
+            elif number := _VERSION_AFTER.match(paragraph, end):
+                version, end = number[1], number.end()
+        if name[0] in ("MIT", "ISC") and not _GRANT_OF_SHORT_NAME.search(before):
+            continue
+        if grant := _GRANT_BEFORE.search(before):
+            start = reach + grant.start()
+        elif grant := _GRANT_AFTER.match(paragraph, name.end()):
+            end = max(end, grant.end())
+        elif not re.search(r"licen[cs]ed$", name[0], re.I) and not (
+                heading and re.fullmatch(r"\W*(?:the\W+)?", paragraph[:start], re.I)):
+            continue
+        yield start, end, license, version, 1.0
+
+
+_BODY_PAIRS = [(license, pairs_of(words_of(text)), len(words_of(text))) for license, texts in BODIES.items() for text in texts]
+
+
+def standard_passages(paragraph: str) -> Iterator[tuple[int, int, str, str, float]]:
+    """The same for each place that holds most word pairs of a standard text."""
+    words = [(m.start(), m.end(), w) for m in re.finditer(r"\S+", paragraph) if (w := clean_word(m[0]))]
+    pairs = [(a[2], b[2]) for a, b in zip(words, words[1:])]
+    for license, wanted, length in _BODY_PAIRS:
+        places, after = [k for k, pair in enumerate(pairs) if pair in wanted], 0
+        for first, place in enumerate(places):
+            if place < after:
+                continue
+            held, last = set(), place
+            for other in places[first:bisect_left(places, place + length + length // 2)]:
+                if pairs[other] not in held:
+                    held.add(pairs[other])
+                    last = other
+            if len(held) >= LEAST_MATCH * len(wanted):
+                yield words[place][0], words[last + 1][1], license, "", len(held) / len(wanted)
+                after = last + 1
+
+
+def bsd_kind(conditions: str) -> str:
+    """Which BSD licence has these conditions; without any, the most common one."""
+    conditions = " ".join(words_of(conditions))
+    if "advertising materials" in conditions:
+        return "bsd-4-clause"
+    if "binary form must reproduce" in conditions and "endorse or promote" not in conditions:
+        return "bsd-2-clause"
+    return "bsd-3-clause"
+
+
 class LicenseModel:
     """Class weights of each hash bucket, and the least probability of a finding."""
 
@@ -97,24 +247,29 @@ class LicenseModel:
         shares = np.exp(scores - scores.max())
         return shares / shares.sum()
 
+    def certainty(self, words: list[str]) -> np.ndarray:
+        """For each licence, how probable it is if the passage is either its notice or none."""
+        shares = self.probabilities(words)
+        return shares[1:] / (shares[1:] + shares[0])
+
 
 def template_variants(random: np.random.Generator, filler: list[str]) -> Iterator[tuple[list[str], int]]:
-    """Templates with words left out or put in, and the same words in disorder as unknown."""
+    """Templates with words left out or put in, and the words of standard texts in disorder as unknown."""
     for family, templates in TEMPLATES.items():
         for template in templates:
-            words = words_of(template)
-            for _ in range(VARIANTS):
+            words = passage_words(template)
+            for _ in range(-(-VARIANTS // len(templates))):
                 kept = [w for w in words if random.random() > 0.05] or words
                 added = list(random.choice(filler, random.integers(0, 4)))
                 yield (added + kept if random.random() < 0.5 else kept + added), FAMILIES.index(family)
-                yield list(random.permutation(words + list(random.choice(filler, 3)))), 0
+                if template in BODIES.get(family, ()):
+                    yield list(random.permutation(words + list(random.choice(filler, 3)))), 0
 
 
 def fit(sentences: list[str]) -> LicenseModel:
     """Train on the templates against corpus sentences; a fifth of these calibrate the least probability."""
     random = np.random.default_rng(0)
-    known = [pairs_of(words_of(t)) for templates in TEMPLATES.values() for t in templates]
-    unknown = [w for w in map(words_of, sentences) if not any(len(p & pairs_of(w)) >= len(p) / 2 for p in known)]
+    unknown = [words_of(s) for s in sentences if not any(True for find in (named_passages, standard_passages) for _ in find(s))]
     filler = sorted({w for words in unknown[:200] for w in words}) or ["text"]
     examples = [*template_variants(random, filler), *((w, 0) for k, w in enumerate(unknown) if k % 5)]
     rows = [(inputs(words), label) for words, label in examples]
@@ -131,51 +286,59 @@ def fit(sentences: list[str]) -> LicenseModel:
             weights[buckets] -= 0.5 / (1 + epoch) * scale * wrong
             weights[BUCKETS] -= 0.05 / (1 + epoch) * wrong
     model = LicenseModel(weights, 0.5)
-    best = [float(model.probabilities(w)[1:].max()) for k, w in enumerate(unknown) if k % 5 == 0]
+    best = [float(model.certainty(w).max()) for k, w in enumerate(unknown) if k % 5 == 0]
     model.least_probability = max(0.5, float(np.quantile(best, 1 - FALSE_FINDINGS))) if best else 0.5
     return model
 
 
 class _Scanner(ChunkCache):
-    """Numbers the templates' words, so that a text without any template's word pair is passed over."""
+    """Remembers which words are signs of a notice, so that a text without any is passed over."""
 
     def __init__(self, model: LicenseModel):
         self.model = model
-        self.templates = {f: [pairs_of(words_of(t)) for t in ts] for f, ts in TEMPLATES.items()}
-        pairs = {pair for sets in self.templates.values() for s in sets for pair in s}
-        self.word_numbers = {w: k + 1 for k, w in enumerate(sorted({w for pair in pairs for w in pair}))}
-        self.is_pair = np.zeros((len(self.word_numbers) + 1,) * 2, bool)
-        for a, b in pairs:
-            self.is_pair[self.word_numbers[a], self.word_numbers[b]] = True
         super().__init__(str.split)
 
     def clear(self) -> None:
         super().clear()
-        self.template_words = np.empty(0, np.int64)
+        self.is_sign = np.empty(0, bool)
 
     def add(self, chunks: list[str]) -> None:
-        numbers = np.fromiter((self.word_numbers.get(clean_word(c), 0) for c in chunks), np.int64, len(chunks))
-        self.template_words = np.concatenate([self.template_words, numbers])
-
-    def sentence_finding(self, sentence: str) -> tuple[str, float, float, str] | None:
-        words = words_of(sentence)
-        shares = self.model.probabilities(words)
-        best = int(shares.argmax())
-        if not best or shares[best] < self.model.least_probability:
-            return None
-        pairs = pairs_of(words)
-        match = max(len(t & pairs) / len(t) for t in self.templates[FAMILIES[best]])
-        return (FAMILIES[best], float(shares[best]), match, sentence.strip()) if match >= LEAST_MATCH else None
+        self.is_sign = np.concatenate([self.is_sign, [_SIGNS.search(c) is not None for c in chunks]])
+
+    def findings(self, text: str) -> Iterator[tuple[str, float, float, str]]:
+        """The notices of one text in order."""
+        start = 0
+        for end in [*(m.start() for m in _PARAGRAPH_END.finditer(text)), len(text)]:
+            if _SIGNS.search(text, start, end):
+                yield from self.paragraph_findings(text, start, end)
+            start = end
+
+    def paragraph_findings(self, text: str, start: int, end: int) -> Iterator[tuple[str, float, float, str]]:
+        paragraph = text[start:end]
+        cuts = [m.span() for m in _SENTENCE_END.finditer(paragraph)]
+        begins, ends = [0, *(b for _, b in cuts)], [*(a for a, _ in cuts), len(paragraph)]
+        seen = set()
+        for first, last, license, version, match in sorted([*named_passages(paragraph), *standard_passages(paragraph)]):
+            certainty = float(self.model.certainty(passage_words(paragraph[first:last]))[FAMILIES.index(license) - 1])
+            if certainty < self.model.least_probability:
+                continue
+            if license == "bsd-3-clause" and _BSD_START.match(paragraph, first):
+                following = _BSD_START.search(text, start + last)
+                license = bsd_kind(text[start + last:following.start() if following else len(text)][:BSD_CONDITIONS])
+            family = license + (f"-{float(version)}" if version else "")
+            # Whole sentences, or whole lines where these are shorter.
+            span = begins[bisect_right(begins, first) - 1], ends[bisect_left(ends, last)]
+            if (family, span) not in seen:
+                seen.add((family, span))
+                yield family, certainty, match, paragraph[slice(*span)].strip()
 
     def scan(self, texts: list[str]) -> list[list[tuple[str, float, float, str]]]:
         """The findings of each text in order."""
         row, counts = self.number(texts)
-        words = self.template_words[row]
-        text = np.repeat(np.arange(len(texts)), counts)
-        pair = self.is_pair[words[:-1], words[1:]] & (text[:-1] == text[1:])
+        signed = np.unique(np.repeat(np.arange(len(texts)), counts)[self.is_sign[row]])
         found: list[list[tuple[str, float, float, str]]] = [[] for _ in texts]
-        for k in np.unique(text[:-1][pair]).tolist():
-            found[k] = [f for s in _SENTENCE_END.split(texts[k]) if (f := self.sentence_finding(s))]
+        for k in signed.tolist():
+            found[k] = list(self.findings(texts[k]))
         return found
 
 

@@ -68,3 +68,48 @@ def test_license_notices(spark):
     rows = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, findings string")
     found = [[f.family for f in r[0]] for r in rows.select(license_scan.findings_column(F.col("text"), model)).collect()]
     assert found == [["mit"], ["all-rights-reserved", "cc-by-nc-4.0"], [], [], [], ["apache-2.0"]]
+
+
+# Made-up texts around the standard notices of well-known licences.
+NOTICES = {
+    "gpl-3.0": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+    "gpl-2.0": """ * This program is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU General Public License
+ * as published by the Free Software Foundation; either version 2
+ * of the License, or (at your option) any later version.""",
+    "lgpl-2.1": """modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version.""",
+    "agpl-3.0": "Everyone may use this under the GNU\nAffero General Public License, version 3.",
+    "mpl-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "apache-2.0": "# SPDX-License-Identifier: Apache-2.0\nimport os",
+    "isc": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""",
+    "bsd-2-clause": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice.
+
+2. Redistributions in binary form must reproduce the above copyright notice.""",
+    "cc0": """To the extent possible under law, the author(s) have dedicated all copyright
+and related and neighboring rights to this software to the public domain worldwide.""",
+    "unlicense": "This is free and unencumbered software released into\nthe public domain.",
+    "mit": "You may reuse the code under the terms of\nthe MIT licence, see the file.",
+    "cc-by-sa-4.0": "All photos may be reused under a Creative Commons\nAttribution-ShareAlike 4.0 licence.",
+}
+
+
+def test_standard_reworded_and_wrapped_notices():
+    choose = random.Random(9)
+    scanner = license_scan._Scanner(license_scan.fit([sentence(choose) for _ in range(300)]))
+    texts = [f"{sentence(choose)}\n\n{notice}\n\n{sentence(choose)}" for notice in NOTICES.values()]
+    assert [[family for family, *_ in found] for found in scanner.scan(texts)] == [[family] for family in NOTICES]
+    mentions = ["He compared the MIT License with others in a long talk about the history of software and the law.",
+                "She studied at MIT under a scholarship.", "MIT!!"]
+    assert scanner.scan(mentions) == [[], [], []]
