@@ -278,8 +278,16 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
 def keep_one_of_each(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents without the near duplicates of others, with all their columns.
 
-    The smallest id of each component stays, and so do all rows without an id.
+    Every row counts for itself, whether its id is repeated or missing. Of each
+    component one row with the smallest id stays; one without an id stays only if
+    no row of the component has any.
     """
-    copies = (near_duplicates(documents, id_column, text_column).where("doc_id <> component_id")
-              .select(F.col("doc_id").alias("_copy_id")))
-    return documents.join(copies, F.col(id_column).cast("long") == F.col("_copy_id"), "left_anti")
+    # Written once, as row numbers can differ when rows are worked out again.
+    path = work_path(documents.sparkSession, "numbered_documents")
+    documents.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = documents.sparkSession.read.parquet(path)
+    found = near_duplicates(numbered, "_row", text_column).select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col(id_column).isNull().alias("no_id"), F.col(id_column).alias("id"), "_row"))
+    kept = (numbered.select("_row", id_column).join(found, "_row").groupBy("component_id").agg(first.alias("first"))
+            .select("first._row"))
+    return numbered.join(kept, "_row", "left_semi").drop("_row")

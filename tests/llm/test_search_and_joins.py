@@ -74,6 +74,20 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert {r.component_id for r in jaccard_join.near_duplicates(rows).collect()} == {0}
 
 
+def test_one_row_of_each_stays_whatever_its_id(spark):
+    text = {name: " ".join(f"{name}{k}" for k in range(30)) for name in "abcd"}
+    longer = text["b"] + " and some more words that stand in no other text"
+    rows = [(1, text["a"]), (1, text["a"]),  # one id, equal texts
+            (2, text["a"]), (2, longer),  # one id, a copy and a text of its own
+            (None, text["a"]), (None, text["c"]), (None, text["c"]), (None, text["d"]), (5, text["d"]), (4, text["d"]),
+            (None, None), (6, "")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = jaccard_join.keep_one_of_each(documents)
+    assert kept.columns == documents.columns
+    assert Counter(map(tuple, kept.collect())) == Counter(
+        [(1, text["a"]), (2, longer), (None, text["c"]), (4, text["d"]), (None, None), (6, "")])
+
+
 def test_ledger_equals_plain_counting(spark):
     choose = random.Random(4)
     texts = [None, "", " \n\t", "a", "a b c a b c", "x " * 70, "EIN SATZ! " * 30, "l 1\nl 1\n\n \nl 2\nl 1", "日本 é # * |"]
