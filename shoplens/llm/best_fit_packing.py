@@ -25,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
 from .harmonic_packing import SEQUENCES_PER_PARTITION, batches_first_key_type
 from .chunk_cache import encoded_documents, word_cache
@@ -155,3 +155,21 @@ def matrix_batch(sequences: list[list[Segment]], first_id: int, key_type: pa.Dat
         pa.ListArray.from_arrays(fixed, pa.array(positions.ravel())),
         pa.array([[s.key for s in sequence] for sequence in sequences], pa.list_(key_type)),
         pa.array([[s.start for s in sequence] for sequence in sequences], pa.list_(pa.int64()))], names)
+
+
+def write_matrices(packed: DataFrame, path: str) -> None:
+    """Write packed sequences as Parquet to a new folder that all machines share.
+
+    ``input_ids`` and ``position_ids`` become binary columns of little-endian
+    32-bit integers, which training code reads without parsing.
+    """
+    binary = ("input_ids", "position_ids")
+    schema = StructType([StructField(f.name, BinaryType() if f.name in binary else f.dataType) for f in packed.schema])
+
+    def to_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [pa.array([row.values.to_numpy().astype("<i4").tobytes() for row in column], pa.binary())
+                       if name in binary else column for name, column in zip(batch.schema.names, batch.columns)]
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
+
+    packed.mapInArrow(to_bytes, schema).write.parquet(path)

@@ -90,6 +90,19 @@ def test_best_fit_packing_keeps_every_token_once(documents):
         k: expected_ids(t) for k, t in [*enumerate(TEXTS), (None, "no id")]}
 
 
+def test_written_matrices_read_back_equal(spark, documents, tmp_path):
+    packed = best_fit_packing.pack_matrices(documents, WORDS).cache()
+    best_fit_packing.write_matrices(packed, str(tmp_path / "packed"))
+    written = {r.sequence_id: r for r in spark.read.parquet(str(tmp_path / "packed")).collect()}
+    rows = packed.collect()
+    assert len(written) == len(rows) > 0
+    for row in rows:
+        found = written[row.sequence_id].asDict()
+        for name in ("input_ids", "position_ids"):
+            found[name] = np.frombuffer(found[name], "<i4").tolist()
+        assert found == row.asDict()
+
+
 def test_best_fit_takes_the_least_room():
     lengths = [6, 5, 4, 3, 2]
     packed = best_fit_packing.best_fit([best_fit_packing.Segment(n, 0, np.zeros(n)) for n in lengths], 10)
