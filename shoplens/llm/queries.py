@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import best_fit_packing, bitslice_search, byte_bpe, harmonic_packing, jaccard_join, license_scan, quality_classifier, quality_rules, sharding, toxicity
+from . import best_fit_packing, bitslice_search, byte_bpe, harmonic_packing, jaccard_join, license_scan, quality_classifier, quality_rules, sharding, toxicity, whitening
 
 SHARDS = 24
 #: Scores from here on count as label 1.
@@ -60,6 +60,12 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     return bitslice_search.top_matches(_table(spark, root, "embeddings"), F.col("id") % 50 == 0, k=5, scale=256)
 
 
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding along the 16 leading principal components of all distinct ones, with unit variance."""
+    found = whitening.whiten(_table(spark, root, "embeddings"), components=16, scale=64)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
 def quality_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Measurements, failed rules and verdict of every document under the current policy."""
     ledger = quality_rules.build_ledger(_table(spark, root, "documents").select("doc_id", "text"))
