@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import best_fit_packing, bitslice_search, byte_bpe, harmonic_packing, jaccard_join, license_scan, quality_classifier, quality_rules, sharding, toxicity, whitening
+from . import best_fit_packing, bitslice_search, byte_bpe, conversation_trie, harmonic_packing, jaccard_join, license_scan, quality_classifier, quality_rules, sharding, toxicity, whitening
 
 SHARDS = 24
 #: Scores from here on count as label 1.
@@ -66,6 +66,12 @@ def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
     return found.withColumn("deviation", F.col("deviation").try_cast("long"))
 
 
+def conversation_prefixes(spark: SparkSession, root: str) -> DataFrame:
+    """Nodes of the prefix tree of all conversations, each beginning with up to eight turns of the one that leads its five."""
+    head = F.crc32(F.col("conv_id").cast("string")) % 9
+    return conversation_trie.prefix_trie(_table(spark, root, "conversations"), F.expr("conv_id - conv_id % 5"), head)
+
+
 def quality_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Measurements, failed rules and verdict of every document under the current policy."""
     ledger = quality_rules.build_ledger(_table(spark, root, "documents").select("doc_id", "text"))
