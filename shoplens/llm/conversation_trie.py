@@ -178,10 +178,12 @@ def rebuilt_turns(turns: DataFrame, plan: DataFrame, bases: list[int]) -> DataFr
 
 def placed_turns(rebuilt: DataFrame) -> DataFrame:
     """Each rebuilt turn with its node: ``top``, the smallest member, whether all members end there, and whether digests differ."""
-    node = ["turns", "product_1", "product_2"]
-    nodes = rebuilt.groupBy(*node).agg(
+    spark, node = rebuilt.sparkSession, ["turns", "product_1", "product_2"]
+    path = work_path(spark, "trie_nodes")  # read back, the join deals both sides anew and can split a node with many members
+    rebuilt.groupBy(*node).agg(
         F.min("conv_id").alias("top"), F.every(F.expr("turns = all_turns")).alias("is_leaf"),
-        *(F.first(name).alias(f"node_{name}") for name in DIGEST))
+        *(F.first(name).alias(f"node_{name}") for name in DIGEST)).write.parquet(path)
+    nodes = spark.read.parquet(path)
     differs = F.expr(" or ".join(f"{name} <> node_{name}" for name in DIGEST))
     return rebuilt.join(nodes, node).select(
         "conv_id", F.col("turns").alias("depth"), "top", "is_leaf", F.expr("turns = all_turns").alias("is_last"), "size",
