@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import best_fit_packing, bitslice_search, byte_bpe, conversation_trie, harmonic_packing, jaccard_join, license_scan, quality_classifier, quality_rules, sharding, toxicity, whitening
+from . import best_fit_packing, bitslice_search, byte_bpe, conversation_trie, harmonic_packing, hyperminhash, jaccard_join, license_scan, quality_classifier, quality_rules, sharding, toxicity, whitening
 
 SHARDS = 24
 #: Scores from here on count as label 1.
@@ -115,3 +115,9 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Shingle count and near-duplicate component of every document."""
     return jaccard_join.near_duplicates(_table(spark, root, "documents"))
+
+
+def sketched_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate component of every document, found by sketches; one document of each is kept."""
+    found = hyperminhash.near_duplicates(_table(spark, root, "documents"))
+    return found.withColumn("kept", F.expr("doc_id = component_id"))
