@@ -42,14 +42,19 @@ class ForecastContext:
         return self._predictions
 
 
+#: First and last day that the forecast job predicts.
+HORIZON = ("2023-01-01", "2024-07-01")
+#: Growth is a yearly mean over the years since this one.
+GROWTH_SINCE = 2012
+
 _CACHE: dict = {}
 _LOCK = threading.Lock()
 
 
 def prepare_forecast(spark: SparkSession, series: DataFrame, holidays: DataFrame, promotions: DataFrame,
                      key: str, spec: models.EnsembleSpec = models.EnsembleSpec(),
-                     cache_token: str | None = None) -> ForecastContext:
-    """Features, standardisation and the ensemble for every series key.
+                     cache_token: str | None = None, days: tuple[str, str] = HORIZON) -> ForecastContext:
+    """Features, standardisation and the ensemble for every series key; ``days`` are the first and last to predict.
 
     With a ``cache_token`` that names the state of the inputs (see
     ``sources.tables.files_state``), a context built earlier in the same
@@ -58,13 +63,13 @@ def prepare_forecast(spark: SparkSession, series: DataFrame, holidays: DataFrame
     """
     cache_key = None
     if cache_token is not None:
-        cache_key = (spark.sparkContext.applicationId, cache_token, key, spec)
+        cache_key = (spark.sparkContext.applicationId, cache_token, key, spec, days)
         with _LOCK:
             if cache_key in _CACHE:
                 return _CACHE[cache_key]
     checkpoint_root(spark)
     series = series.select(key, "date", "revenue", "cogs").checkpoint()
-    horizon = seas.forecast_horizon(series, key)
+    horizon = seas.forecast_horizon(series, key, *days)
     factors = seas.feature_seasonal_factors(series, holidays, key)
     features = feat.forecast_features(spark, series, horizon, holidays, promotions, factors, key).checkpoint()
     training = feat.forecast_training_frame(series, key, spec.holdout_year)
@@ -89,8 +94,10 @@ def ensemble(ctx: ForecastContext, uplift: float = 1.12) -> DataFrame:
     return models.ensemble_forecast(preds, ctx.series, ctx.key, uplift, ctx.ensemble.spec.holdout_year)
 
 
-def anchor(ctx: ForecastContext, holidays: DataFrame, uplift: float = 1.12, base_year: int = 2022) -> DataFrame:
-    growth = seas.annual_growth(ctx.series, ctx.key, base_year)
+def anchor(ctx: ForecastContext, holidays: DataFrame, uplift: float = 1.12) -> DataFrame:
+    """The model-free forecast from the level of the ensemble's holdout year."""
+    base_year = ctx.ensemble.spec.holdout_year
+    growth = seas.annual_growth(ctx.series, ctx.key, base_year, base_year - GROWTH_SINCE)
     factors = seas.anchor_seasonal_factors(ctx.series, holidays, ctx.key)
     return seas.anchor_forecast(ctx.horizon, growth, factors, holidays, ctx.key, uplift, base_year)
 

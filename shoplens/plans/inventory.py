@@ -200,7 +200,7 @@ def liquidation_base(snapshots: DataFrame, products: DataFrame, year: int = 2022
                        "monthly_units_sold")
 
 
-def _scenarios(scenarios) -> F.Column:
+def scenario_rows(scenarios) -> F.Column:
     return F.explode(F.array(*[
         F.struct(F.lit(no).cast("int").alias("scenario_no"), F.lit(md).cast("double").alias("markdown"),
                  F.lit(speed).cast("double").alias("speed"))
@@ -215,7 +215,7 @@ def markdown_scenarios(base: DataFrame, scenarios=MARKDOWN_SCENARIOS, rate: floa
     markdown_loss = sold * c * md; holding = (K + (U - sold) * c) / 2 * rate * years;
     net_cash = recovered - holding (the markdown loss is not subtracted again).
     """
-    s = base.select("*", _scenarios(scenarios).alias("s")).select("*", "s.*").drop("s")
+    s = base.select("*", scenario_rows(scenarios).alias("s")).select("*", "s.*").drop("s")
     u, k, c, v = (F.col("units"), F.col("stock_cost"), F.col("unit_cost"), F.col("monthly_units_sold"))
     sold = F.least(F.lit(12.0 * years) * v * F.col("speed"), u.cast("double"))
     s = s.withColumn("units_sold", sold)
@@ -231,7 +231,7 @@ def markdown_scenarios(base: DataFrame, scenarios=MARKDOWN_SCENARIOS, rate: floa
 
 def depletion_curve(base: DataFrame, scenarios=MARKDOWN_SCENARIOS, months: int = 36) -> DataFrame:
     """Remaining stock of each category month by month under each scenario."""
-    s = base.select("category", "units", "monthly_units_sold", _scenarios(scenarios).alias("s"))
+    s = base.select("category", "units", "monthly_units_sold", scenario_rows(scenarios).alias("s"))
     s = s.select("category", "units", "monthly_units_sold", "s.scenario_no", "s.speed",
                  F.explode(F.sequence(F.lit(0), F.lit(months))).alias("month"))
     remaining = F.greatest(F.col("units") - F.col("monthly_units_sold") * F.col("speed") * F.col("month"),

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import (customers, explain, features, forecast, inventory, models, profit, questions, reports,
-                    seasonality, traffic)
+from .plans import (audit, backtest, campaigns, customers, explain, features, forecast, inventory, models, pricing, profit,
+                    questions, reports, seasonality, stores, traffic)
 from .session import work_path
 from .sources import cleaning, ingest
 from .sources.tables import Tables, files_state, write_table
@@ -35,6 +35,10 @@ def _delivered_lines(t: Tables) -> DataFrame:
     return profit.delivered_lines(_typed_lines(t), _current_orders(t, "order_date", "order_status"), t.products)
 
 
+def _delivered_order_values(t: Tables) -> DataFrame:
+    return customers.delivered_order_values(_current_orders(t, "customer_id", "order_date", "order_status"), _typed_lines(t))
+
+
 def _traffic(t: Tables) -> DataFrame:
     return cleaning.distinct_traffic(t.web_traffic)
 
@@ -94,6 +98,15 @@ def table_profile(spark: SparkSession, root: str) -> DataFrame:
     return ingest.table_profile(spark, {name: getattr(t, name) for name, _ in ingest.PROFILE_TABLES})
 
 
+def data_quality_audit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Count broken links and impossible values in the raw tables; writes the rows concerned to ``out``."""
+    t = _t(spark, root)
+    orders = _current_orders(t, "customer_id", "order_date", "zip").checkpoint()
+    return audit.data_quality_audit(
+        audit.RawTables(orders, t.order_lines, t.order_returns, t.order_payments, t.customers, t.products, t.zip_regions,
+                        _snapshots(t)), out or work_path(spark, "data_quality_audit"))
+
+
 # --- profit and pricing -----------------------------------------------------
 
 def delivered_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -127,6 +140,16 @@ def promo_block_candidates(spark: SparkSession, root: str) -> DataFrame:
     return profit.promo_block_candidates(_delivered_lines(t), t.promotions)
 
 
+def campaign_payback(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return campaigns.campaign_payback(t.promotions, _delivered_lines(t), _delivered_order_values(t))
+
+
+def price_response(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return pricing.price_response(_delivered_lines(t), t.products)
+
+
 # --- business questions -----------------------------------------------------
 
 def median_order_gap(spark: SparkSession, root: str) -> DataFrame:
@@ -268,6 +291,10 @@ def customer_lifetime(spark: SparkSession, root: str) -> DataFrame:
     return customers.customer_lifetime(_current_orders(t, "customer_id", "order_date", "order_status"), _typed_lines(t))
 
 
+def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_cohorts(_delivered_order_values(_t(spark, root)))
+
+
 def ltv_by_acquisition(spark: SparkSession, root: str) -> DataFrame:
     return customers.ltv_by_acquisition(spark, customer_lifetime(spark, root))
 
@@ -516,6 +543,16 @@ def daily_forecast_by_category(spark: SparkSession, root: str, out: str | None =
                                        cache_token=files_state(spark, root, *CATEGORY_INPUTS))
 
 
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return backtest.forecast_backtest(spark, _store_series(t), t.holiday_calendar, t.promotions, STORE)
+
+
+def store_type_outlook(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return stores.store_type_outlook(_store_series(t), daily_forecast(spark, root), t.stores)
+
+
 # --- whole diagnostic jobs ----------------------------------------------------
 
 def revenue_trend(spark: SparkSession, root: str) -> DataFrame:

@@ -61,6 +61,7 @@ SCHEMAS: dict[str, StructType] = {
     "zip_regions": _schema(("zip", S), ("city", S), ("region", S), ("district", S)),
     "store_daily": _schema(
         ("store_id", L), ("date", DT), ("revenue", D), ("cogs", D), ("reported_at", TS)),
+    "stores": _schema(("store_id", L), ("region", S), ("store_format", S), ("opened_on", DT)),
     "holiday_calendar": _schema(("year", I), ("holiday_date", DT), ("holiday_name", S)),
 }
 
