@@ -2,11 +2,9 @@
 
 All statistics are built from algebraic aggregates (``regr_*``, ``sum``,
 ``count``), so they run as partial aggregates before any shuffle and scale to
-any number of rows or groups. The two-sided p-value of Pearson's r uses the
-exact finite series for Student's t with integer degrees of freedom
-(Abramowitz and Stegun 26.7.3 and 26.7.4), evaluated with ``aggregate`` over a
-``sequence``; for very many degrees of freedom it switches to the normal
-limit.
+any number of rows or groups. The two-sided p-value of Pearson's r comes from
+the incomplete beta function, a continued fraction with a fixed number of terms
+that ``aggregate`` evaluates over a ``sequence``.
 """
 
 from __future__ import annotations
@@ -16,55 +14,43 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Above this many degrees of freedom the t distribution is replaced by the
-# standard normal (the difference in p is below 1e-4).
-NORMAL_LIMIT_DF = 5000
+#: Terms of the continued fraction; the p-value is settled to ten digits by then, whatever the degrees of freedom.
+FRACTION_STEPS = 100
 
 
-def _normal_two_sided_p(z: Column) -> Column:
-    """2 * (1 - Phi(|z|)) by Abramowitz and Stegun 26.2.17 (error < 7.5e-8)."""
-    az = F.abs(z)
-    t = 1.0 / (1.0 + 0.2316419 * az)
-    poly = t * (0.319381530 + t * (-0.356563782 + t * (1.781477937
-                + t * (-1.821255978 + t * 1.330274429))))
-    tail = F.exp(-az * az / 2.0) / math.sqrt(2 * math.pi) * poly
-    return 2.0 * tail
+def _beta_fraction(a: Column, b: Column, x: Column) -> Column:
+    """The continued fraction of the incomplete beta function (Abramowitz and Stegun 26.5.8), from its last term up."""
+    def term(rest: Column, k: Column) -> Column:
+        m = F.floor(k / 2)
+        odd = -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))
+        even = m * (b - m) * x / ((a + 2 * m - 1) * (a + 2 * m))
+        return 1.0 + F.try_divide(F.when(k % 2 == 1, odd).otherwise(even), rest)
+    steps = F.sequence(F.lit(FRACTION_STEPS), F.lit(1), F.lit(-1))
+    return F.try_divide(F.lit(1.0), F.aggregate(steps, F.lit(1.0), term))
+
+
+def _gamma_ratio(a: Column) -> Column:
+    """Gamma(a + 1/2) / Gamma(a): an asymptotic series at a + 20, brought down by the recurrence."""
+    z = a + 20
+    series = 1 - 1 / (8 * z) + 1 / (128 * z * z) + 5 / (1024 * z * z * z)
+    return F.aggregate(F.sequence(F.lit(0), F.lit(19)), F.sqrt(z) * series, lambda ratio, k: ratio * (a + k) / (a + k + 0.5))
 
 
 def t_test_p_from_r(r: Column, n: Column) -> Column:
     """Two-sided p of t = r * sqrt((n - 2) / (1 - r^2)) with n - 2 degrees of freedom.
 
-    p is 0 when |r| = 1 and null when r is null or n < 3.
+    One method for every n: p is the incomplete beta function of 1 - r^2, or 1
+    less that of r^2 where this fraction settles faster. p is 0 when |r| = 1
+    and null when r is null or n < 3.
     """
-    v = (n - 2).cast("int")
-    a = F.least(F.abs(r), F.lit(1.0))
-    q = F.greatest(1.0 - a * a, F.lit(0.0))
-    half = F.floor(v / 2).cast("int")
-    # Terms t_0 = 1, t_{k+1} = t_k * q * c(k); the sum runs over `half` terms.
-    even_sum = F.aggregate(
-        F.sequence(F.lit(0), F.greatest(half - 1, F.lit(0))),
-        F.struct(F.lit(0.0).alias("s"), F.lit(1.0).alias("t")),
-        lambda acc, k: F.struct(
-            (acc["s"] + acc["t"]).alias("s"),
-            (acc["t"] * q * (2 * k + 1) / (2 * k + 2)).alias("t")),
-        lambda acc: acc["s"])
-    odd_sum = F.aggregate(
-        F.sequence(F.lit(0), F.greatest(half - 1, F.lit(0))),
-        F.struct(F.lit(0.0).alias("s"), F.lit(1.0).alias("t")),
-        lambda acc, k: F.struct(
-            (acc["s"] + acc["t"]).alias("s"),
-            (acc["t"] * q * (2 * k + 2) / (2 * k + 3)).alias("t")),
-        lambda acc: acc["s"])
-    even_p = 1.0 - a * even_sum
-    odd_p = 1.0 - 2.0 / math.pi * (F.asin(a) + F.when(half > 0, a * F.sqrt(q) * odd_sum)
-                                   .otherwise(F.lit(0.0)))
-    t_stat = r * F.sqrt(F.try_divide(n - 2, q))
-    p = (F.when(a >= 1.0, F.lit(0.0))
-         .when(v > NORMAL_LIMIT_DF, _normal_two_sided_p(t_stat))
-         .when(v % 2 == 0, even_p)
-         .otherwise(odd_p))
-    p = F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0))
-    return F.when(r.isNotNull() & (n >= 3), p)
+    half = F.lit(0.5)
+    a = (n - 2) / 2.0
+    explained = F.least(r * r, F.lit(1.0))
+    front = F.exp(a * F.log1p(-explained)) * F.abs(r) * _gamma_ratio(a) / math.sqrt(math.pi)
+    p = (F.when(explained >= 1.0, F.lit(0.0))
+         .when(explained * (a + 2.5) < 1.5, 1.0 - 2.0 * front * _beta_fraction(half, a, explained))
+         .otherwise(front / a * _beta_fraction(a, half, 1.0 - explained)))
+    return F.when(r.isNotNull() & (n >= 3), F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0)))
 
 
 def pair_fit_aggs(x: str, y: str) -> list[Column]:

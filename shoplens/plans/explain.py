@@ -116,6 +116,12 @@ def top_feature_dependence(attributions: DataFrame, summary: DataFrame, key: str
         "measure", "member", "feature", key, "date", "feature_value", "attribution")
 
 
+def both_predictions(model, rows: DataFrame) -> DataFrame:
+    """A member's predictions from the original features (``own_x``) as ``p0`` and the shuffled ones (``dense_x``) as ``p1``."""
+    original = model.copy({model.featuresCol: "own_x", model.predictionCol: "p0"})
+    return model.copy({model.predictionCol: "p1"}).transform(original.transform(rows))
+
+
 def permutation_importance(ens: Ensemble, repeats: int = 3, seed: int = 42,
                            bucket_rows: int = 10000) -> DataFrame:
     """Mean fall in R-squared of each dense member's own predictions per shuffled feature.
@@ -150,13 +156,9 @@ def permutation_importance(ens: Ensemble, repeats: int = 3, seed: int = 42,
         shuffled = paired.withColumn("f", F.explode(F.sequence(F.lit(0), F.lit(d - 1))))
         shuffled = shuffled.withColumn("dense_x", array_to_vector(F.transform(
             F.col("z"), lambda v, i: F.when(i == F.col("f"), F.col("z_donor")[i]).otherwise(v))))
-        base_vec = base.withColumn("dense_x", array_to_vector(F.col("z")))
+        shuffled = shuffled.select("rep", "f", array_to_vector("z").alias("own_x"), "dense_x")
         for member in DENSE_MEMBERS:
-            model = ens.model(m, member)
-            p0 = model.transform(base_vec).select(key, "date", F.col("prediction").alias("p0"))
-            p1 = model.transform(shuffled).select(key, "date", "rep", "f", F.col("prediction").alias("p1"))
-            j = p1.join(p0, [key, "date"])
-            per = j.groupBy("f", "rep").agg(
+            per = both_predictions(ens.model(m, member), shuffled).groupBy("f", "rep").agg(
                 F.sum((F.col("p0") - F.col("p1")) ** 2).alias("sse"),
                 F.var_pop("p0").alias("v0"), F.count(F.lit(1)).alias("n"))
             per = per.withColumn("drop", F.when(F.col("v0") > 0, F.col("sse") / (F.col("v0") * F.col("n")))

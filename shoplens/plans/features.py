@@ -92,10 +92,12 @@ def forecast_features(spark: SparkSession, series: DataFrame, horizon: DataFrame
     """One row per key and day over history and horizon with every model feature.
 
     ``factors`` are the key's feature seasonal factors; missing factors are 1.0.
-    ``is_history`` is true up to the key's last history date.
+    ``is_history`` is true up to the key's last history date. A day that is in
+    both, as when ledgers reach into the horizon, is one row with its values.
     """
     hist = series.select(key, "date", "revenue", "cogs")
-    rows = hist.unionByName(horizon.select(key, "date"), allowMissingColumns=True)
+    rows = (hist.unionByName(horizon.select(key, "date"), allowMissingColumns=True)
+            .groupBy(key, "date").agg(F.max("revenue").alias("revenue"), F.max("cogs").alias("cogs")))
     last = series.groupBy(key).agg(F.max("date").alias("_last"))
     rows = rows.join(last, key, "left").withColumn("is_history", F.col("date") <= F.col("_last")).drop("_last")
     days = calendar_days(spark, series, "2024-07-01").unionByName(horizon.select("date")).distinct()

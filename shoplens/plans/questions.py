@@ -70,21 +70,30 @@ def median_order_gap(orders: DataFrame) -> DataFrame:
         ((F.col("_lo") + F.col("_hi")) / 2.0).alias("median_gap_days"))
 
 
-def median_order_gap_approx(orders: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate pooled median gap from a mergeable quantile sketch.
+#: Ranks at which a quantile sketch is read.
+RANK_STEPS = 4000
 
-    One row per gap goes into ``percentile_approx``; the sketch is combined
-    map-side, so no task ever holds all gaps. With ``accuracy`` 10,000 the
-    result's rank is within 0.01% of the middle, and it is always one of the
-    gaps. The gap count is exact.
+
+def median_order_gap_approx(orders: DataFrame, k: int = 32768) -> DataFrame:
+    """Approximate pooled median gap from a mergeable KLL sketch.
+
+    Gaps within a day are 0, the smallest there is, so they are only counted;
+    the sketch holds the gaps between days and is asked for the rank that the
+    median has among them. However many orders a customer has on one day, they
+    are one row. With ``k`` 32,768 the rank is within 0.1% of the middle, and
+    the result is always one of the gaps. The gap count is exact.
     """
-    per_day = _gaps_per_day(orders)
-    one_gap = F.when(F.col("gap").isNotNull(), F.array(F.col("gap"))).otherwise(F.array().cast("array<int>"))
-    gaps = per_day.select(F.explode(F.concat(one_gap, F.array_repeat(F.lit(0), (F.col("n") - 1).cast("int"))))
-                          .alias("gap"))
-    return gaps.agg(
-        F.count(F.lit(1)).cast("bigint").alias("gap_count"),
-        F.percentile_approx("gap", 0.5, accuracy).cast("double").alias("median_gap_days"))
+    t = _gaps_per_day(orders).agg(
+        F.count("gap").alias("between"), F.sum(F.col("n") - 1).alias("within"),
+        F.kll_sketch_agg_bigint(F.col("gap").cast("bigint"), k).alias("sketch"))
+    total = F.col("between") + F.coalesce("within", F.lit(0))
+    # The sketch takes constant ranks only, so it answers a grid of them, fine beside the promised error.
+    grid = F.kll_sketch_get_quantile_bigint("sketch", F.lit([k / RANK_STEPS for k in range(RANK_STEPS + 1)]))
+    rank = F.try_divide(total / 2 - F.col("within"), F.col("between"))
+    return t.select(
+        total.alias("gap_count"),
+        F.when(total > 0, F.when(F.col("within") * 2 >= total, F.lit(0.0))
+               .otherwise(F.get(grid, F.round(rank * RANK_STEPS).cast("int")).cast("double"))).alias("median_gap_days"))
 
 
 def margin_by_segment(products: DataFrame) -> DataFrame:

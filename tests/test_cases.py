@@ -126,6 +126,19 @@ def test_lag_is_one_when_day_absent(spark):
     assert lags[D(2022, 1, 2)].revenue_lag_371 == 1.0
 
 
+def test_day_in_ledger_and_horizon_is_one_row(spark):
+    series = spark.createDataFrame([(1, D(2022, 12, 30), 10.0, 5.0), (1, D(2023, 1, 2), 30.0, None)],
+                                   "store_id long, date date, revenue double, cogs double")
+    holidays = spark.createDataFrame([(2022, D(2022, 2, 1), "tet"), (2023, D(2023, 1, 22), "tet")], SCHEMAS["holiday_calendar"])
+    promotions = spark.createDataFrame([], SCHEMAS["promotions"])
+    horizon = seasonality.forecast_horizon(series, "store_id", "2023-01-01", "2023-01-03")
+    factors = seasonality.feature_seasonal_factors(series, holidays, "store_id")
+    rows = features.forecast_features(spark, series, horizon, holidays, promotions, factors, "store_id").orderBy("date").collect()
+    assert [(r.date, r.is_history, r.revenue, r.cogs) for r in rows] == [
+        (D(2022, 12, 30), True, 10.0, 5.0), (D(2023, 1, 1), True, None, None), (D(2023, 1, 2), True, 30.0, None),
+        (D(2023, 1, 3), False, None, None)]
+
+
 def test_promo_rules(spark):
     promos = spark.createDataFrame(
         [("C1", "a", "percentage", 10.0, D(2022, 3, 18), D(2022, 4, 17), None, "web", 0, 0.0)], SCHEMAS["promotions"])

@@ -2,8 +2,11 @@
 
 import math
 import os
+from dataclasses import replace
 
 import pytest
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from shoplens import queries
@@ -101,6 +104,20 @@ def test_permutation_importance_is_non_negative(ctx):
     assert all(r.importance >= -1e-12 and r.importance_sd >= 0 for r in rows)
 
 
+def test_permutation_importance_of_used_and_ignored_features(spark, ctx):
+    """A member made to look at the weekday alone loses all by its shuffling and nothing by any other."""
+    _, c = ctx
+    names = explain.dense_features("revenue")
+    rows = [(Vectors.dense([float(k == names.index("dw_s")) * x for k in range(len(names))]), 3.0 * x)
+            for x in (-2.0, -1.0, 0.0, 1.0, 2.0)]
+    weekday_only = LinearRegression(featuresCol="dense_x", labelCol="y").fit(spark.createDataFrame(rows, ["dense_x", "y"]))
+    blind = replace(c.ensemble, models={(m, member): weekday_only for m in models.MEASURES for member in models.MEMBERS})
+    found = {(r.measure, r.member, r.feature): r.importance for r in explain.permutation_importance(blind).collect()}
+    for (_, _, feature), importance in found.items():
+        # Two independent draws differ by twice the variance.
+        assert importance == (pytest.approx(2, abs=0.25) if feature == "dw_s" else pytest.approx(0, abs=1e-12))
+
+
 def test_forecast_job_writes_csv(spark, ctx, tmp_path):
     t, _ = ctx
     series = cleaning.store_daily_current(t.store_daily)

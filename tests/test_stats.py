@@ -10,7 +10,9 @@ from shoplens.functions.stats import linear_fit, pearson_test, regression_metric
 
 @pytest.mark.parametrize("r,n,expected", [
     (0.585, 12, 0.045711), (0.199, 12, 0.535227), (0.5, 7, 0.253170), (0.5, 3, 0.666667),
-    (-0.67, 12, 0.017131), (1.0, 5, 0.0), (0.3, 5003, None),
+    (-0.67, 12, 0.017131), (1.0, 5, 0.0), (0.3, 5003, None), (0.0, 40, 1.0),
+    # Two standard deviations among a million and a billion pairs: the normal limit, 0.0455003.
+    (0.002, 1_000_000, 0.045501), (2 / 1e9 ** 0.5, 10 ** 9, 0.045500),
 ])
 def test_p_value_series(spark, r, n, expected):
     df = spark.createDataFrame([(r, n)], "r double, n long")
