@@ -7,7 +7,8 @@ target makes series of different size comparable. Members:
 * ``boosted``: gradient-boosted trees, squared loss, early stopping on the
   holdout year after ``patience`` rounds without improvement.
 * ``tweedie``: a generalised linear model minimising Tweedie deviance
-  (variance power 1.5, log link) on the standardised dense features.
+  (variance power 1.5, log link) on the standardised dense features. Negative
+  labels have no such deviance; they are left out with a warning that counts them.
 * ``huber``: a linear model minimising Huber loss with a fixed threshold,
   fitted by iteratively reweighted least squares.
 * ``log_boosted`` / ``sqrt_boosted``: boosted trees on log(1 + y) and sqrt(y),
@@ -24,6 +25,7 @@ from __future__ import annotations
 import math
 import threading
 import time
+import warnings
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -180,6 +182,9 @@ def _fit_members(ens: Ensemble, tasks: list[tuple[str, str]]) -> None:
         elif member == "sqrt_boosted":
             model = boosting.fit(train, "sqrt_label", "is_validation", [key, "date"], _boosting(spec))
         elif member == "tweedie":
+            negative = train.where(F.col(label) < 0).count()
+            if negative:
+                warnings.warn(f"{negative} days with negative {m} are left out of the Tweedie member", stacklevel=2)
             model = GeneralizedLinearRegression(
                 featuresCol="dense_x", labelCol=label, family="tweedie", variancePower=1.5, linkPower=0.0,
                 regParam=spec.glm_reg, maxIter=50).fit(train.where(F.col(label) >= 0))

@@ -179,3 +179,25 @@ def test_category_forecast_job(spark, root_sf001, tmp_path):
     assert all(math.isfinite(r.revenue) and math.isfinite(r.cogs) for r in result.collect())
     header = open(next((tmp_path / "cat" / "forecast").glob("part-*.csv"))).readline().strip()
     assert header == "category,Date,Revenue,COGS"
+
+
+def one_feature_rows(spark, labels):
+    return spark.createDataFrame([(Vectors.dense([float(k)]), float(y)) for k, y in enumerate(labels)], ["dense_x", "y"])
+
+
+def test_huber_member_withstands_outliers(spark):
+    """Of forty days on a line of slope 1, three are made up to be far off; least squares follows them."""
+    labels = [1000.0 if k in (35, 37, 39) else k for k in range(40)]
+    rows = one_feature_rows(spark, labels)
+    robust = models._fit_huber(rows, "y", models.EnsembleSpec(huber_iterations=60))
+    plain = LinearRegression(featuresCol="dense_x", labelCol="y").fit(rows)
+    assert robust.coefficients[0] == pytest.approx(1, abs=0.1) and plain.coefficients[0] > 5
+
+
+def test_negative_days_are_reported(ctx):
+    _, c = ctx
+    changed = c.ensemble.train.withColumn("revenue_label", F.when(F.dayofyear("date") == 7, -1.0).otherwise(F.col("revenue_label")))
+    own = replace(c.ensemble, train=changed, models={})
+    days = changed.where("revenue_label < 0 and not is_validation").count()
+    with pytest.warns(UserWarning, match=f"^{days} days with negative revenue"):
+        own.fit(["tweedie"])
