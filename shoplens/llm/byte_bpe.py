@@ -17,6 +17,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from functools import cache
 from itertools import accumulate
 
 import numpy as np
@@ -29,6 +30,10 @@ from .chunk_cache import TokenCache, ranges, slices
 #: How a text is split before bytes are merged; no token crosses these matches.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+#: Of an encoding process: bytes of distinct chunks it keeps, and characters it encodes at once.
+CACHE_BYTES = 16_000_000
+SLICE_CHARS = 500_000
+
 #: Documents decoded in one numpy pass; bounds the temporary arrays.
 DECODED_AT_ONCE = 256
 
@@ -56,8 +61,8 @@ def split_chunks(text: str) -> list[str]:
     return text.replace(" ", "\0 ").split("\0")
 
 
-class ByteBPE:
-    """Encoder and decoder for one rank file."""
+class Encoder:
+    """Turns texts into the ids of one rank file."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker for each core
@@ -72,25 +77,32 @@ class ByteBPE:
         self.tokenizer.pre_tokenizer = pre_tokenizers.Sequence([
             pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated"),
             pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-        self.cache = TokenCache(lambda chunks: [e.ids for e in self.tokenizer.encode_batch_fast(chunks)], split_chunks)
-
-        tokens = [b""] * (max(ranks.values(), default=-1) + 1)
-        for token, rank in ranks.items():
-            tokens[rank] = token
-        self.lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
-        self.starts = np.cumsum(self.lengths) - self.lengths
-        self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
+        self.cache = TokenCache(lambda chunks: [e.ids for e in self.tokenizer.encode_batch_fast(chunks)], split_chunks,
+                                CACHE_BYTES)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Ids of each text."""
         parts, values = [], texts.fill_null("").to_pylist()
-        for start, end in slices(values):
+        for start, end in slices(values, SLICE_CHARS):
             ids, counts = self.cache.encode(values[start:end])
             offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
             missing = texts.slice(start, end - start).is_null()
             parts.append(pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()), mask=missing))
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
+
+class Decoder:
+    """Turns ids back into the bytes of their tokens; needs no tokenizer."""
+
+    def __init__(self, path: str):
+        ranks = read_ranks(path)
+        tokens = [b""] * (max(ranks.values(), default=-1) + 1)
+        for token, rank in ranks.items():
+            tokens[rank] = token
+        self.lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
+
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes of each id list. A character split between two ids comes back whole."""
         values: list[bytes | None] = []
@@ -120,21 +132,23 @@ class ByteBPE:
         return pa.array(starts, pa.list_(pa.int32()))
 
 
-_CODERS: dict[str, ByteBPE] = {}
+@cache
+def encoder(path: str) -> Encoder:
+    """The process's encoder for a rank file."""
+    return Encoder(path)
 
 
-def coder(path: str) -> ByteBPE:
-    """The process's coder for a rank file."""
-    if path not in _CODERS:
-        _CODERS[path] = ByteBPE(path)
-    return _CODERS[path]
+@cache
+def decoder(path: str) -> Decoder:
+    """The process's decoder for a rank file."""
+    return Decoder(path)
 
 
 def encode_column(text: Column, path: str) -> Column:
     """Token ids (array of int) of a text column."""
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return coder(path).encode(texts)
+        return encoder(path).encode(texts)
     # So marked, it runs once for each text however many columns are derived from its ids.
     return encode.asNondeterministic()(text)
 
@@ -143,7 +157,7 @@ def decode_column(ids: Column, path: str) -> Column:
     """The UTF-8 bytes that token ids stand for; any cut of a document's ids can be decoded."""
     @F.arrow_udf("binary")
     def decode(values: pa.Array) -> pa.Array:
-        return coder(path).decode(values)
+        return decoder(path).decode(values)
     return decode(ids)
 
 
@@ -151,5 +165,5 @@ def character_starts_column(ids: Column, path: str) -> Column:
     """For each token id, the position of its first character in the decoded text."""
     @F.arrow_udf("array<int>")
     def locate(values: pa.Array) -> pa.Array:
-        return coder(path).character_starts(values)
+        return decoder(path).character_starts(values)
     return locate(ids)

@@ -15,8 +15,10 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-#: Distinct chunks a process keeps before it starts afresh; bounds its memory.
-MAX_CHUNKS = 400_000
+#: Bytes of distinct chunks a process keeps before it starts afresh; bounds its memory.
+MAX_BYTES = 64_000_000
+#: What a kept chunk takes besides its characters: its number, its place in the table and its results.
+CHUNK_BYTES = 150
 #: Characters encoded at once; bounds the temporary arrays.
 SLICE_CHARS = 2_000_000
 
@@ -54,12 +56,12 @@ def split_words(text: str) -> list[str]:
 class ChunkCache:
     """Numbers the distinct chunks of texts; subclasses keep what they work out for each chunk once."""
 
-    def __init__(self, split: Callable[[str], list[str]], max_chunks: int = MAX_CHUNKS):
-        self.split, self.max_chunks = split, max_chunks
+    def __init__(self, split: Callable[[str], list[str]], max_bytes: int = MAX_BYTES):
+        self.split, self.max_bytes = split, max_bytes
         self.clear()
 
     def clear(self) -> None:
-        self.numbers = _Numbering()
+        self.numbers, self.bytes = _Numbering(), 0
 
     def add(self, chunks: list[str]) -> None:
         """Work out what is kept for new chunks, whose numbers follow those of all before."""
@@ -67,7 +69,7 @@ class ChunkCache:
 
     def number(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The chunk numbers of all texts one after another, and the number of chunks of each text."""
-        if len(self.numbers) > self.max_chunks:
+        if self.bytes > self.max_bytes:
             self.clear()
         number, rows, counts = self.numbers.__getitem__, [np.empty(0, np.int64)], np.empty(len(texts), np.int64)
         for k, text in enumerate(texts):
@@ -76,6 +78,7 @@ class ChunkCache:
             rows.append(np.fromiter(map(number, chunks), np.int64, len(chunks)))
         new, self.numbers.new = self.numbers.new, []
         if new:
+            self.bytes += CHUNK_BYTES * len(new) + sum(map(len, new))
             self.add(new)
         return np.concatenate(rows), counts
 
@@ -88,8 +91,8 @@ class TokenCache(ChunkCache):
     """
 
     def __init__(self, encode_chunks: Callable[[list[str]], list[Sequence[int]]],
-                 split: Callable[[str], list[str]], max_chunks: int = MAX_CHUNKS):
-        super().__init__(split, max_chunks)
+                 split: Callable[[str], list[str]], max_bytes: int = MAX_BYTES):
+        super().__init__(split, max_bytes)
         self.encode_chunks = encode_chunks
 
     def clear(self) -> None:

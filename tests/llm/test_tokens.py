@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shoplens.llm import best_fit_packing, byte_bpe, harmonic_packing, sharding
+from shoplens.llm.chunk_cache import TokenCache
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -32,12 +33,21 @@ def test_byte_bpe_equals_tiktoken():
     parts = ["a", "aa", " ", "  ", "\n", "é", "日", "'s", "12", "?!", "\x1c", "\x85", "the", "\t", "\x00", "ß"]
     choose = random.Random(3)
     texts = ["".join(choose.choices(parts, k=choose.randint(0, 12))) for _ in range(3000)]
-    ids, counts = byte_bpe.coder(RANKS).cache.encode(texts)
+    ids, counts = byte_bpe.encoder(RANKS).cache.encode(texts)
     ends = np.cumsum(counts)
     for text, start, end in zip(texts, ends - counts, ends):
         assert ids[start:end].tolist() == reference.encode_ordinary(text)
 
 
+def test_full_cache_starts_afresh():
+    """With room for a few words only, ids stay the same."""
+    small = TokenCache(byte_bpe.encoder(RANKS).cache.encode_chunks, byte_bpe.split_chunks, max_bytes=1000)
+    for k in range(30):
+        text = f"word{k} of text {k * k}"
+        assert small.encode([text])[0].tolist() == byte_bpe.encoder(RANKS).cache.encode([text])[0].tolist()
+        assert small.bytes < 2000
+
+
 def test_byte_bpe_round_trip_and_positions(documents):
     ids = documents.select("doc_id", "text", byte_bpe.encode_column(F.col("text"), RANKS).alias("tokens"))
     rows = ids.select("text", "tokens", byte_bpe.decode_column(F.col("tokens"), RANKS).alias("data"),
