@@ -99,12 +99,14 @@ def pack_matrices(documents: DataFrame, tokenizer_path: str, id_column: str = "d
     Columns: ``sequence_id``, ``input_ids`` (``capacity`` ids, padded with
     ``pad_id``), ``cumulative_lengths`` (0, then the end of each segment),
     ``position_ids`` (0, 1, ... within each segment; 0 in the padding),
-    ``document_ids`` and ``document_starts`` (for each segment).
+    ``document_ids`` and ``document_starts`` (for each segment). ``input_ids``
+    and ``position_ids`` are little-endian 32-bit integers in one binary value,
+    which training code reads without parsing.
     """
-    int_array, key_array = ArrayType(IntegerType()), ArrayType(documents.schema[id_column].dataType)
+    key_array = ArrayType(documents.schema[id_column].dataType)
     schema = StructType([
-        StructField("sequence_id", LongType()), StructField("input_ids", int_array),
-        StructField("cumulative_lengths", int_array), StructField("position_ids", int_array),
+        StructField("sequence_id", LongType()), StructField("input_ids", BinaryType()),
+        StructField("cumulative_lengths", ArrayType(IntegerType())), StructField("position_ids", BinaryType()),
         StructField("document_ids", key_array), StructField("document_starts", ArrayType(LongType()))])
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Segment]]:
@@ -135,8 +137,8 @@ def pack_matrices(documents: DataFrame, tokenizer_path: str, id_column: str = "d
 def matrix_batch(sequences: list[list[Segment]], first_id: int, key_type: pa.DataType, names: list[str],
                  capacity: int, pad_id: int) -> pa.RecordBatch:
     """Sequences as an Arrow batch of padded ids, segment bounds and positions."""
-    ids = np.full((len(sequences), capacity), pad_id, np.int32)
-    positions = np.zeros((len(sequences), capacity), np.int32)
+    ids = np.full((len(sequences), capacity), pad_id, "<i4")
+    positions = np.zeros((len(sequences), capacity), "<i4")
     count = np.arange(capacity, dtype=np.int32)
     bounds = []
     for row, sequence in enumerate(sequences):
@@ -147,29 +149,20 @@ def matrix_batch(sequences: list[list[Segment]], first_id: int, key_type: pa.Dat
             positions[row, start:end] = count[:end - start]
             ends.append(end)
         bounds.append(ends)
-    fixed = pa.array(np.arange(len(sequences) + 1) * capacity, pa.int32())
+    row_ends = pa.py_buffer((np.arange(len(sequences) + 1) * ids.itemsize * capacity).astype(np.int32))
+
+    def binary(matrix: np.ndarray) -> pa.Array:
+        return pa.Array.from_buffers(pa.binary(), len(matrix), [None, row_ends, pa.py_buffer(matrix)])
+
     return pa.RecordBatch.from_arrays([
         pa.array(np.arange(first_id, first_id + len(sequences))),
-        pa.ListArray.from_arrays(fixed, pa.array(ids.ravel())),
+        binary(ids),
         pa.array(bounds, pa.list_(pa.int32())),
-        pa.ListArray.from_arrays(fixed, pa.array(positions.ravel())),
+        binary(positions),
         pa.array([[s.key for s in sequence] for sequence in sequences], pa.list_(key_type)),
         pa.array([[s.start for s in sequence] for sequence in sequences], pa.list_(pa.int64()))], names)
 
 
 def write_matrices(packed: DataFrame, path: str) -> None:
-    """Write packed sequences as Parquet to a new folder that all machines share.
-
-    ``input_ids`` and ``position_ids`` become binary columns of little-endian
-    32-bit integers, which training code reads without parsing.
-    """
-    binary = ("input_ids", "position_ids")
-    schema = StructType([StructField(f.name, BinaryType() if f.name in binary else f.dataType) for f in packed.schema])
-
-    def to_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = [pa.array([row.values.to_numpy().astype("<i4").tobytes() for row in column], pa.binary())
-                       if name in binary else column for name, column in zip(batch.schema.names, batch.columns)]
-            yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
-
-    packed.mapInArrow(to_bytes, schema).write.parquet(path)
+    """Write packed sequences as Parquet to a new folder that all machines share."""
+    packed.write.parquet(path)

@@ -92,10 +92,11 @@ def test_best_fit_packing_keeps_every_token_once(documents):
     rows = best_fit_packing.pack_matrices(documents.dropDuplicates(["doc_id"]), WORDS).collect()
     found = {}
     for row in rows:
-        assert len(row.input_ids) == len(row.position_ids) == best_fit_packing.CAPACITY
+        input_ids, position_ids = (np.frombuffer(matrix, "<i4").tolist() for matrix in (row.input_ids, row.position_ids))
+        assert len(input_ids) == len(position_ids) == best_fit_packing.CAPACITY
         for key, first, start, end in zip(row.document_ids, row.document_starts, row.cumulative_lengths, row.cumulative_lengths[1:]):
-            assert row.position_ids[start:end] == list(range(end - start))
-            found.setdefault(key, []).append((first, row.input_ids[start:end]))
+            assert position_ids[start:end] == list(range(end - start))
+            found.setdefault(key, []).append((first, input_ids[start:end]))
     assert {k: [i for _, ids in sorted(v) for i in ids] for k, v in found.items()} == {
         k: expected_ids(t) for k, t in [*enumerate(TEXTS), (None, "no id")]}
 
@@ -107,10 +108,7 @@ def test_written_matrices_read_back_equal(spark, documents, tmp_path):
     rows = packed.collect()
     assert len(written) == len(rows) > 0
     for row in rows:
-        found = written[row.sequence_id].asDict()
-        for name in ("input_ids", "position_ids"):
-            found[name] = np.frombuffer(found[name], "<i4").tolist()
-        assert found == row.asDict()
+        assert written[row.sequence_id] == row
 
 
 def test_best_fit_takes_the_least_room():
