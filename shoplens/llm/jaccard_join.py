@@ -3,8 +3,8 @@
 Two documents link when their sets of five-word shingles overlap by 80 % or more
 of their union; components of links are near-duplicate groups. No link is lost:
 
-1. Shingles are ordered from rare to frequent, by counts over all documents kept
-   in buckets of hashes. Two sets that link share one of their first
+1. Shingles are ordered from rare to frequent: those that many documents share, by
+   counts in buckets of hashes, come last. Two sets that link share one of their first
    ``n - ceil(0.8 n) + 1`` shingles in this order.
 2. All sets that have such a shingle form a group, named after its smallest set;
    one set can be in several groups, and every linking pair is together in one.
@@ -92,17 +92,23 @@ def by_group(rows: DataFrame) -> DataFrame:
 
 
 def shingle_counts(documents: DataFrame, bits: int) -> np.ndarray:
-    """In how many documents the shingles of each of ``2 ** bits`` hash buckets stand."""
+    """How many documents share the shingles of each of ``2 ** bits`` hash buckets; 0 unless many do.
+
+    A task reports only buckets that stand out among its own documents, as rows that
+    Spark adds up, so what reaches the driver doesn't grow with the number of tasks.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << bits, np.uint32)
+        counts = np.zeros(1 << bits, np.int64)
         for _, sets in read_sets(batches):
-            np.add.at(counts, (np.concatenate(sets) >> np.uint64(64 - bits)).astype(np.int64), np.uint32(1))
-        yield pa.RecordBatch.from_pydict({"counts": [counts.tobytes()]})
+            np.add.at(counts, (np.concatenate(sets) >> np.uint64(64 - bits)).astype(np.int64), 1)
+        shared = np.flatnonzero(counts > 2 * counts.mean() + 2)
+        yield pa.RecordBatch.from_pydict({"bucket": shared, "count": counts[shared]})
 
-    parts = documents.select("text").mapInArrow(count, "counts binary").rdd
-    total = parts.map(lambda row: np.frombuffer(row[0], np.uint32).astype(np.uint64)).treeAggregate(
-        np.zeros(1 << bits, np.uint64), np.add, np.add, 2)
-    return np.minimum(total, 0xFFFFFFFF).astype(np.uint32)
+    found = (documents.select("text").mapInArrow(count, "bucket long, count long").groupBy("bucket").agg(F.sum("count").alias("count"))
+             .toArrow())
+    total = np.zeros(1 << bits, np.uint32)
+    total[found["bucket"].to_numpy()] = np.minimum(found["count"].to_numpy(), 0xFFFFFFFF)
+    return total
 
 
 def bit_row(shingles: np.ndarray) -> np.ndarray:
@@ -248,7 +254,9 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     describe_sets(documents, shingle_counts(documents, bits), bits).write.parquet(path)
     described = spark.read.parquet(path)
 
-    classes = described.groupBy("set_key", "n").agg(F.min("doc_id").alias("doc_id"))
+    classes_path = work_path(spark, "distinct_sets")  # read back, joins deal both sides anew and can split a set with many copies
+    described.groupBy("set_key", "n").agg(F.min("doc_id").alias("doc_id")).write.parquet(classes_path)
+    classes = spark.read.parquet(classes_path)
     groups_path = work_path(spark, "shingle_groups")
     form_groups(described).write.parquet(groups_path)
     members = cut_large_groups(spark.read.parquet(groups_path))
@@ -282,12 +290,15 @@ def keep_one_of_each(documents: DataFrame, id_column: str = "doc_id", text_colum
     component one row with the smallest id stays; one without an id stays only if
     no row of the component has any.
     """
+    row = "_row"
+    while row in documents.columns:
+        row = f"_{row}"
     # Written once, as row numbers can differ when rows are worked out again.
     path = work_path(documents.sparkSession, "numbered_documents")
-    documents.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    documents.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
     numbered = documents.sparkSession.read.parquet(path)
-    found = near_duplicates(numbered, "_row", text_column).select(F.col("doc_id").alias("_row"), "component_id")
-    first = F.min(F.struct(F.col(id_column).isNull().alias("no_id"), F.col(id_column).alias("id"), "_row"))
-    kept = (numbered.select("_row", id_column).join(found, "_row").groupBy("component_id").agg(first.alias("first"))
-            .select("first._row"))
-    return numbered.join(kept, "_row", "left_semi").drop("_row")
+    found = near_duplicates(numbered, row, text_column).select(F.col("doc_id").alias(row), "component_id")
+    first = F.min(F.struct(F.col(id_column).isNull().alias("no_id"), F.col(id_column).alias("id"), F.col(row).alias("row")))
+    kept = (numbered.select(row, F.col(id_column)).join(found, row).groupBy("component_id").agg(first.alias("first"))
+            .select(F.col("first.row").alias(row)))
+    return numbered.join(kept, row, "left_semi").drop(row)

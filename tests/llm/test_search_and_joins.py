@@ -88,6 +88,21 @@ def test_one_row_of_each_stays_whatever_its_id(spark):
         [(1, text["a"]), (2, longer), (None, text["c"]), (4, text["d"]), (None, None), (6, "")])
 
 
+def test_shared_shingles_are_counted_over_many_tasks(spark):
+    """A passage that every document holds stands out; what reaches the driver is far less than a table from each task."""
+    common = " ".join(f"passage{k}" for k in range(12))
+    documents = spark.range(2000).select(F.concat(F.lit(common), F.expr("repeat(concat(' w', id), 3)")).alias("text")).repartition(100)
+    counts = jaccard_join.shingle_counts(documents, 17)
+    passage = jaccard_join.shingle_sets([common], 5)[0] >> np.uint64(64 - 17)
+    assert len(passage) == 8 and (counts[passage.astype(int)] >= 2000).all() and np.count_nonzero(counts) < 100
+
+
+def test_row_column_of_the_input_stays(spark):
+    rows = spark.createDataFrame([(1, "a b c", "x"), (2, "a b c", "y"), (3, "other", "z")], "doc_id long, text string, _row string")
+    kept = jaccard_join.keep_one_of_each(rows)
+    assert kept.columns == rows.columns and sorted(map(tuple, kept.collect())) == [(1, "a b c", "x"), (3, "other", "z")]
+
+
 def test_ledger_equals_plain_counting(spark):
     choose = random.Random(4)
     texts = [None, "", " \n\t", "a", "a b c a b c", "x " * 70, "EIN SATZ! " * 30, "l 1\nl 1\n\n \nl 2\nl 1", "日本 é # * |"]
