@@ -30,6 +30,8 @@ from pyspark.sql import functions as F
 #: Vectors in one index block, and queries searched together.
 BLOCK_VECTORS = 16_384
 BLOCK_QUERIES = 512
+#: Query blocks that one task holds against an index block; more queries make more tasks, not longer ones.
+QUERY_BLOCKS_AT_ONCE = 8
 
 _INDEX_SCHEMA = "block long, components int, digits int, lowest long, ids binary, bitmaps binary"
 
@@ -165,8 +167,9 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int, scale: int, id_col
 
     def pack(queries: pd.DataFrame) -> pd.DataFrame:
         values = matrix(queries["vector"])
-        return pd.DataFrame([[values.shape[1], queries["id"].to_numpy(np.int64).tobytes(), values.tobytes()]],
-                            columns=["width", "query_ids", "queries"])
+        return pd.DataFrame([[queries["block"].iloc[0] // QUERY_BLOCKS_AT_ONCE, values.shape[1],
+                              queries["id"].to_numpy(np.int64).tobytes(), values.tobytes()]],
+                            columns=["part", "width", "query_ids", "queries"])
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -178,8 +181,10 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int, scale: int, id_col
 
     index = dealt(rows, blocks).groupBy("block").applyInPandas(build_block, _INDEX_SCHEMA)
     packed = (dealt(rows.where(is_query), query_blocks).groupBy("block")
-              .applyInPandas(pack, "width int, query_ids binary, queries binary"))
-    pairs = packed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).join(index, "block")
+              .applyInPandas(pack, "part long, width int, query_ids binary, queries binary"))
+    parts = -(-query_blocks // QUERY_BLOCKS_AT_ONCE)
+    pairs = (packed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+             .join(index.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))), ["block", "part"]))
     found = pairs.mapInPandas(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -26,6 +26,15 @@ def test_top_matches_equal_brute_force(spark):
     assert len(found) == 30
 
 
+def test_many_blocks_find_the_same(spark, monkeypatch):
+    vectors = np.random.default_rng(4).integers(-9, 9, (200, 5)).astype(float)
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    whole = set(map(tuple, bitslice_search.top_matches(table, F.col("id") % 2 == 0, 3, 1).collect()))
+    for name, size in (("BLOCK_VECTORS", 70), ("BLOCK_QUERIES", 9), ("QUERY_BLOCKS_AT_ONCE", 2)):
+        monkeypatch.setattr(bitslice_search, name, size)
+    assert set(map(tuple, bitslice_search.top_matches(table, F.col("id") % 2 == 0, 3, 1).collect())) == whole and len(whole) == 300
+
+
 def test_few_vectors_and_none(spark):
     schema = "vec_id long, embedding array<float>"
     two = spark.createDataFrame([(0, [1.0]), (1, [-2.0])], schema)
