@@ -2,23 +2,26 @@
 
 A current-state table (current orders, the valid store ledger) is split into
 buckets of keys, and every upsert writes a new version of only the buckets it
-touches: ``<table>/version=<v>/bucket=<b>/``. The current table is, for each
-bucket, its newest version. Buckets follow the keys' natural locality (order
-id ranges, ledger months), so a batch of new orders or recent restatements
-rewrites a few buckets instead of the whole table.
+touches, to a folder of its own below ``<table>/data``. Buckets follow the keys'
+natural locality (order id ranges, ledger months), so a batch of new orders or
+recent restatements rewrites a few buckets instead of the whole table.
+
+``<table>/index`` has one row for each version of a bucket with its folder,
+written when all data of an upsert is in place. Readers go by this index alone:
+what a merge leaves behind when it dies half-way is never read, and no folder is
+ever written twice.
 
 An upsert reads the touched buckets' current rows, adds the new rows, keeps
 the latest row per key and writes the result as version ``v``. Re-applying a
-batch under the same version reads the versions below ``v`` and rewrites
+batch under the same version reads the versions below ``v`` and writes
 identical rows, which is what lets a restarted stream replay an unfinished
-batch safely. Spark moves a write's files into place only when its job
-commits, so a version folder with files is complete.
+batch safely.
 """
 
 from __future__ import annotations
 
 import os
-import re
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,45 +30,33 @@ from pyspark.sql.types import StructType
 
 from .cleaning import latest_version
 
-_PART = re.compile(r"/version=(\d+)/bucket=(-?\d+)/")
+INDEX_SCHEMA = "version long, bucket int, folder string"
 
 
-def _bucket_versions(spark: SparkSession, table: str) -> dict[int, list[int]]:
-    """bucket -> versions present, from the table's file listing."""
+def _index(spark: SparkSession, table: str) -> DataFrame:
+    """The finished versions of all buckets (none when the table doesn't exist yet)."""
     try:
-        files = spark.read.parquet(table).inputFiles()
+        return spark.read.schema(INDEX_SCHEMA).parquet(os.path.join(table, "index"))
     except AnalysisException as e:
-        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or no files in it
+        if e.getCondition() != "PATH_NOT_FOUND":
             raise
-        return {}
-    found: dict[int, set[int]] = {}
-    for f in files:
-        m = _PART.search(f)
-        if m:
-            found.setdefault(int(m.group(2)), set()).add(int(m.group(1)))
-    return {b: sorted(v) for b, v in found.items()}
-
-
-def _folder(table: str, version: int, bucket: int) -> str:
-    return os.path.join(table, f"version={version:010d}", f"bucket={bucket}")
+        return spark.createDataFrame([], INDEX_SCHEMA)
 
 
 def current_folders(spark: SparkSession, table: str, below: int | None = None,
                     buckets: set[int] | None = None) -> list[str]:
     """The folder of each bucket's newest version (older than ``below`` when given)."""
-    out = []
-    for b, versions in sorted(_bucket_versions(spark, table).items()):
-        if buckets is not None and b not in buckets:
-            continue
-        usable = [v for v in versions if below is None or v < below]
-        if usable:
-            out.append(_folder(table, usable[-1], b))
-    return out
+    index = _index(spark, table)
+    if below is not None:
+        index = index.where(F.col("version") < below)
+    # One small row per bucket.
+    newest = index.groupBy("bucket").agg(F.max(F.struct("version", "folder")).alias("newest")).collect()
+    return [os.path.join(table, r.newest.folder, f"bucket={r.bucket}") for r in sorted(newest)
+            if buckets is None or r.bucket in buckets]
 
 
 def newest_version(spark: SparkSession, table: str) -> int:
-    versions = [v for vs in _bucket_versions(spark, table).values() for v in vs]
-    return max(versions) if versions else 0
+    return _index(spark, table).agg(F.max("version")).first()[0] or 0
 
 
 def read_current(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
@@ -100,6 +91,8 @@ def upsert_latest(spark: SparkSession, table: str, updates: DataFrame, keys: lis
         base = spark.read.schema(schema).parquet(*folders).withColumn("bucket", bucket.cast("int"))
         merged = base.unionByName(upd)
     result = latest_version(merged, keys, version_col, columns + ["bucket"])
-    (result.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
-     .parquet(os.path.join(table, f"version={version:010d}")))
+    folder = os.path.join("data", f"version={version:010d}", uuid.uuid4().hex)
+    result.repartition("bucket").write.partitionBy("bucket").parquet(os.path.join(table, folder))
+    finished = spark.createDataFrame([(version, b, folder) for b in sorted(touched)], INDEX_SCHEMA)
+    finished.coalesce(1).write.mode("append").parquet(os.path.join(table, "index"))  # one file, there or not
     return version

@@ -2,8 +2,10 @@
 
 import datetime as dt
 import os
+import re
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoplens import queries
@@ -62,5 +64,26 @@ def test_upsert_rewrites_only_touched_buckets(spark):
     rows = {r.order_id: r.order_status for r in ingest.merge_current_orders(spark, second, table).collect()}
     assert rows == {5: "delivered", 7: "paid", 250_000: "created"}
     folders = snapshots.current_folders(spark, table)
-    assert sorted(os.path.basename(os.path.dirname(f)) for f in folders) == ["version=0000000001",
-                                                                              "version=0000000002"]
+    assert sorted(re.search(r"version=(\d+)", f)[1] for f in folders) == ["0000000001", "0000000002"]
+
+
+def test_merge_that_dies_half_way_loses_no_row(spark, monkeypatch):
+    """Its data is partly there, but readers and the next merge go by finished versions."""
+    from shoplens.sources import snapshots
+    table = os.path.join(tempfile.mkdtemp(prefix="run-"), "orders")
+    # Made-up orders of one id range.
+    orders = {k: (k, 1, dt.date(2022, 1, 1), "paid", None, None, None, None, dt.datetime(2022, 1, 1)) for k in (1, 2, 3)}
+    merge = lambda *ids: ingest.merge_current_orders(spark, spark.createDataFrame([orders[k] for k in ids], SCHEMAS["shop_orders"]), table)
+    merge(1)
+
+    def lose_rows(*args):
+        return cleaning.latest_version(*args).where("order_id > 1").withColumn("zip", F.raise_error(F.lit("executor lost")).cast("string"))
+
+    with monkeypatch.context() as broken:
+        broken.setattr(snapshots, "latest_version", lose_rows)
+        with pytest.raises(Exception, match="executor lost"):
+            merge(2)
+    # As if some files of the dead merge had moved into place.
+    spark.createDataFrame([orders[2]], SCHEMAS["shop_orders"]).write.parquet(f"{table}/data/version=0000000002/dead/bucket=0")
+    assert [r.order_id for r in snapshots.read_current(spark, table, SCHEMAS["shop_orders"]).collect()] == [1]
+    assert sorted(r.order_id for r in merge(3).collect()) == [1, 3]
