@@ -222,11 +222,12 @@ def raw_output(ens: Ensemble, df: DataFrame, measure: str, member: str) -> DataF
 
 
 def map_back(member: str, raw: F.Column) -> F.Column:
+    """A member's output on the normalised scale. Members without a lower bound of their own end at 0: no day sells less than nothing."""
     if member == "log_boosted":
         return F.expm1(raw)
     if member == "sqrt_boosted":
         return raw * raw
-    return raw
+    return F.greatest(raw, F.lit(0.0))
 
 
 def member_predictions(ens: Ensemble, rows: DataFrame | None = None,

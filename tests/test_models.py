@@ -37,6 +37,12 @@ def test_member_predictions_are_finite_and_in_range(ctx):
     assert min(by_member["log_boosted"]) > -1
     assert min(by_member["sqrt_boosted"]) >= 0
     assert min(by_member["tweedie"]) > 0
+    assert min(min(by_member[m]) for m in ("boosted", "huber", "dense_small", "dense_large")) >= 0
+
+
+def test_no_member_predicts_sales_below_nothing(spark):
+    row = spark.createDataFrame([(-0.5,)], "raw double").select(*(models.map_back(m, F.col("raw")).alias(m) for m in ("huber", "dense_small"))).first()
+    assert tuple(row) == (0.0, 0.0)
 
 
 def test_boosted_beats_mean_on_holdout(ctx):
