@@ -1,32 +1,35 @@
-"""Licence notices in documents, found by names and standard texts and judged by a trained classifier.
+"""Licence notices in documents, found by a trained classifier and confirmed by names and standard texts.
 
 A text is read paragraph by paragraph, so a notice may be wrapped over lines, also
-inside a comment block. A passage may be a notice if it names a licence together with
-words that grant it ("released under", "subject to the terms of", "License:"), if it is
-a heading that holds just the name, or if it has most word pairs of a standard text that
-does not name its licence, such as the MIT permission. Versions are read from the text:
-``gpl-2.0`` and ``gpl-3.0`` are told apart, and ``gpl`` is a notice without a version.
-
-The passage's words and word pairs, hashed, are the inputs of a multinomial logistic
-regression over the licences and the class ``unknown``. It learns from notices with
-words left out or put in, against sentences of the corpus and standard texts with their
-words in disorder. The least probability that counts as a finding is calibrated on corpus
-sentences kept out of training.
+inside a comment block. The classifier, a multinomial logistic regression over the
+licences and the class ``unknown``, judges every sentence of a paragraph by its runs of
+one to three words; a paragraph has a licence if one of its sentences has. It learns from
+ways to grant a licence, against ways to deny or only mention one, standard texts with
+their words in disorder, and sentences of the corpus. Only runs of words that occur in the
+grants, denials and mentions count, so prose around a notice doesn't thin it out. The least
+probability that counts as a finding is calibrated on sentences kept out of training.
+
+A finding is confirmed if the sentence names the licence or has most word pairs of a
+standard text that doesn't name its licence, such as the MIT permission. Versions are read
+from the text: ``gpl-2.0`` and ``gpl-3.0`` are told apart, and ``gpl`` is a notice without
+a version.
 
 Texts without any word that all notices have one of are settled by a table lookup for
 each word, and only the others are read.
 
 Defined results: null and empty texts have no findings; notices are found
-wherever they stand in a text of any length, and each occurrence is listed; rows
-are scanned one by one, so repeated rows get equal results. Only the licences of
-``TEMPLATES`` are known, and only notices in English.
+wherever they stand in a text of any length, once for each paragraph and licence; rows
+are scanned one by one, so repeated rows get equal results; an empty table gives no
+rows, and a model trained on one knows no corpus sentences. Only the licences of
+``TEMPLATES`` are known, and only notices in English. A sentence that grants one licence and
+sets it against another can be read as a notice of both.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,9 +40,29 @@ from pyspark.sql import functions as F
 from .chunk_cache import ChunkCache, slices
 
 #: How a licence is granted by its name.
-GRANTS = ("Licensed under the {}.", "Released under the {}.", "This file is subject to the terms of the {}.",
-          "You can redistribute it and/or modify it under the terms of the {}.", "SPDX-License-Identifier: {}",
-          "Available under a {} license.", "Governed by the {}.", "Distributed with the {}.", "License: {}", "{}")
+GRANTS = ("Licensed under the {}.", "This work is licensed under the {}.", "Released under the {}.", "License: {}", "{}",
+          "This file is subject to the terms of the {}.", "SPDX-License-Identifier: {}", "Available under a {} license.",
+          "You can redistribute it and/or modify it under the terms of the {}, or at your option any later version.",
+          "You may use, copy and reuse this code under the terms of the {}, see the file.", "Governed by the {}.",
+          "Everyone may use this under a {}.", "Distributed with the {}.", "This project uses the {}.", "The {} applies.",
+          "Licensed under the {} (the License); you may not use this file except in compliance with the License.",
+          "Published under the {}, which does not cover the logo.",
+          "The source code was made available by its authors under the {}.", "Our photos are shared under the {}.",
+          "Unlike others, this is released under the {}.")
+#: How a licence is denied, or named without granting it.
+MENTIONS = ("This code is not licensed under the {}.", "It is not released under the {}.", "This is not available under a {}.",
+            "The file isn't distributed under the terms of the {}.", "No part of this is covered by the {}.",
+            "Nothing here is available under the {}.", "We do not license this under the {}.",
+            "It was never published under the {}.", "This work is no longer licensed under the {}.",
+            "The {} does not apply.", "This is not subject to the terms of the {}.", "You may not use this under the {}.",
+            "They compared the {} with others.", "There was a debate on the {} and its terms.", "A book about the {}.",
+            "Unlike the {}, this has no terms.", "The history of the {} is long.", "The {} was written by lawyers.",
+            "What does the {} mean?", "Critics of the {} disagree with its conditions.", "They moved away from the {}.",
+            "A talk explained the {} to students.", "Some think that the {} is too strict.", "The text of the {} was discussed.")
+#: Names that are also those of institutions, and how these are mentioned.
+SHORT_NAMES = ("MIT", "ISC")
+INSTITUTIONS = ("{}", "They studied at {} under a grant.", "A professor at {} said so.", "The {} laboratory was opened.",
+                "Researchers from {} published a study.", "{} and other schools.")
 #: Names of each licence, from which the classifier's examples of notices are made.
 TITLES: dict[str, tuple[str, ...]] = {
     "apache": ("Apache License, Version 2.0", "Apache-2.0"),
@@ -72,25 +95,31 @@ BODIES: dict[str, tuple[str, ...]] = {
 }
 #: Notices by which each licence is declared.
 TEMPLATES: dict[str, tuple[str, ...]] = {
-    license: (*(grant.format(title) for title in TITLES.get(license, ()) for grant in GRANTS), *BODIES.get(license, ()))
+    license: (*(grant.format(title) for title in TITLES.get(license, ()) for grant in GRANTS
+                if grant != "{}" or title not in SHORT_NAMES), *BODIES.get(license, ()))
     for license in (*TITLES, "all-rights-reserved")}
+#: Sentences that name a licence and are no notices.
+COUNTEREXAMPLES = (*(mention.format(title) for titles in TITLES.values() for title in titles for mention in MENTIONS),
+                   *(mention.format(name) for name in SHORT_NAMES for mention in INSTITUTIONS))
 FAMILIES = ("unknown", *TEMPLATES)
 
 #: Documents whose sentences stand for the class ``unknown`` in training, at most.
 UNKNOWN_DOCUMENTS = 500
 UNKNOWN_SENTENCES = 4000
-#: Changed copies of all notices of a licence together.
+#: Changed copies of all notices that name a licence together, of each standard text, and of each counterexample.
 VARIANTS = 240
-BUCKETS = 1 << 15
+STANDARD_TEXT_VARIANTS = 60
+COUNTEREXAMPLE_VARIANTS = 4
 EPOCHS = 10
 #: Share of a standard text's word pairs that a passage must hold.
 LEAST_MATCH = 0.6
-#: Share of unknown sentences that may pass the least probability.
-FALSE_FINDINGS = 0.001
+#: Shares of corpus sentences and of counterexamples that may pass the least probability.
+FALSE_FINDINGS, FALSE_COUNTEREXAMPLES = 0.001, 0.01
 
 FINDINGS = "array<struct<family: string, probability: double, template_match: double, sentence: string>>"
 
-_SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n+")
+#: A line break ends no sentence, nor does the dot of "v. 2.0".
+_SENTENCE_END = re.compile(r"[.!?][^\w\s]*\s+(?![a-z\d])")
 #: An empty line, also one that holds only the marks of a comment block.
 _PARAGRAPH_END = re.compile(r"\n[^\w\n]*(?=\n)")
 _EDGES = ".,;:!?()[]\"'*#/%<>-“”‘’"
@@ -127,28 +156,15 @@ VERSIONED = {"apache", "cc0", "agpl", "lgpl", "gpl", "mpl", *(name for name in N
 _NAME = re.compile("|".join(f"({pattern})" for pattern in NAMES.values()), re.I)
 _NUMBER = r"(\d(?:\.\d)?)(?!\w|\.\d)"
 _VERSION_AFTER = re.compile(r"(?:(?:\W*\(\w+\))?[^\w.;!?]*|[^\d.!?]{0,150}?\bv(?:ersion|\.)?[^\w;!?]*)v?" + _NUMBER, re.I)
+#: Characters before a name that hold "version 2", at most 60 characters more, and "of the".
+VERSION_REACH = 120
 _VERSION_BEFORE = re.compile(r"\bv(?:ersion)?\W*" + _NUMBER + r"[^.;!?]{0,60}\bof\W+the\W+$", re.I)
-#: Words before or after a name by which the licence is granted.
-_GRANT_BEFORE = re.compile(
-    r"\b(?:licen[cs]ed|under(?=\W+(?:[\w.]+\W+){0,5}$)|terms|conditions|subject\W+to|(?:governed|covered)\W+by|"
-    r"(?:released|distributed|available|published|shared|comes|shipped)\W+(?:with|by|via|as)(?=\W+(?:[\w.]+\W+){0,5}$)|uses(?=\W+(?:\w+\W+)?$))\b|"
-    r"\b(?:licen[cs]e|[\w-]*identifier)\s*:", re.I)
-#: What must stand right before a name that is also an ordinary word or abbreviation.
-_GRANT_OF_SHORT_NAME = re.compile(
-    r"\b(?:under|licen[cs]ed?|identifier|terms\W+of)\W+(?:(?:the|an?|terms|of|either|both|and|or|version|apache|bsd|[\w.]*\d[\w.]*)\W+){0,8}$",
-    re.I)
-_GRANT_AFTER = re.compile(r"(?:[^\w.;!?]+[\w.]+){0,6}?[^\w.;!?]*\b(?:licen[cs]ed|applies|apply|governs?|covers?)\b", re.I)
-#: Characters before a name in which the granting words stand.
-GRANT_REACH = 200
-#: Words of a paragraph that counts as a heading.
-HEADING_WORDS = 12
 #: Every name and standard text has one of these in some word.
 _SIGNS = re.compile(r"licen[cs]e|apache|bsd|cc0|\bcc\b|cc-by|creative|gpl|affero|mpl|(?-i:\b(?:MIT|ISC)\b)|reserved|permission|granted|"
                     r"redistribution|binary|unencumbered|domain|waived|neighboring", re.I)
-
-#: Characters after the BSD permission in which its conditions stand.
-BSD_CONDITIONS = 3000
 _BSD_START = re.compile(r"redistribution\W+and\W+use\W+in\W+source", re.I)
+#: The conditions of a BSD licence end at its disclaimer or at the next BSD licence.
+_BSD_END = re.compile(_BSD_START.pattern + r"|this\W+software\W+is\W+provided", re.I)
 
 
 def clean_word(word: str) -> str:
@@ -163,51 +179,37 @@ def pairs_of(words: list[str]) -> set[tuple[str, str]]:
     return set(zip(words, words[1:]))
 
 
-def inputs(words: list[str]) -> np.ndarray:
-    """Hash buckets of a sentence's different words and word pairs."""
-    grams = {*words, *map(" ".join, pairs_of(words))}
-    return np.fromiter((zlib.crc32(g.encode()) % BUCKETS for g in sorted(grams)), np.int64, len(grams))
+def passage_words(passage: str) -> list[str]:
+    """The words of a passage without numbers, and with one word for each licence however its name is written."""
+    def word(name: re.Match[str]) -> str:
+        kind = "name" if name[0] in SHORT_NAMES else "license"
+        return f" {kind}={list(NAMES)[name.lastindex - 1]} "
+    return [w for w in words_of(_NAME.sub(word, passage)) if not re.fullmatch(r"v?[\d.]+", w)]
 
 
-def passage_words(passage: str) -> list[str]:
-    """The words of a possible notice without numbers, and with one word for each licence however its name is written."""
-    named = _NAME.sub(lambda name: f" license={list(NAMES)[name.lastindex - 1]} ", passage)
-    return [w for w in words_of(named) if not re.fullmatch(r"v?[\d.]+", w)]
-
-
-def named_passages(paragraph: str) -> Iterator[tuple[int, int, str, str, float]]:
-    """Start, end, licence, version and match of each place where a licence is granted by its name."""
-    heading = len(paragraph.split()) <= HEADING_WORDS
-    for name in _NAME.finditer(paragraph):
-        license = list(NAMES)[name.lastindex - 1]
-        start, end, version = name.start(), name.end(), ""
-        reach = max(0, start - GRANT_REACH)
-        # Only the name's own sentence can grant it; a line break does not end a sentence.
-        reach += max((m.end() for m in re.finditer(r"[.!?]\s+", paragraph[reach:start])), default=0)
-        before = paragraph[reach:start]
+def runs(words: list[str]) -> set[str]:
+    """All runs of one to three words."""
+    return {" ".join(words[k:k + n]) for n in (1, 2, 3) for k in range(len(words) - n + 1)}
+
+
+def named_licenses(sentence: str) -> Iterator[tuple[int, int, str, str, float]]:
+    """Start, end, licence, version and match of each licence name."""
+    for name in _NAME.finditer(sentence):
+        license, end, version = list(NAMES)[name.lastindex - 1], name.end(), ""
         if license in VERSIONED:
-            if number := _VERSION_BEFORE.search(before):
+            if number := _VERSION_BEFORE.search(sentence, max(0, name.start() - VERSION_REACH), name.start()):
                 version = number[1]
-            elif number := _VERSION_AFTER.match(paragraph, end):
+            elif number := _VERSION_AFTER.match(sentence, end):
                 version, end = number[1], number.end()
-        if name[0] in ("MIT", "ISC") and not _GRANT_OF_SHORT_NAME.search(before):
-            continue
-        if grant := _GRANT_BEFORE.search(before):
-            start = reach + grant.start()
-        elif grant := _GRANT_AFTER.match(paragraph, name.end()):
-            end = max(end, grant.end())
-        elif not re.search(r"licen[cs]ed$", name[0], re.I) and not (
-                heading and re.fullmatch(r"\W*(?:the\W+)?", paragraph[:start], re.I)):
-            continue
-        yield start, end, license, version, 1.0
+        yield name.start(), end, license, version, 1.0
 
 
 _BODY_PAIRS = [(license, pairs_of(words_of(text)), len(words_of(text))) for license, texts in BODIES.items() for text in texts]
 
 
-def standard_passages(paragraph: str) -> Iterator[tuple[int, int, str, str, float]]:
+def standard_texts(sentence: str) -> Iterator[tuple[int, int, str, str, float]]:
     """The same for each place that holds most word pairs of a standard text."""
-    words = [(m.start(), m.end(), w) for m in re.finditer(r"\S+", paragraph) if (w := clean_word(m[0]))]
+    words = [(m.start(), m.end(), w) for m in re.finditer(r"\S+", sentence) if (w := clean_word(m[0]))]
     pairs = [(a[2], b[2]) for a, b in zip(words, words[1:])]
     for license, wanted, length in _BODY_PAIRS:
         places, after = [k for k, pair in enumerate(pairs) if pair in wanted], 0
@@ -235,60 +237,78 @@ def bsd_kind(conditions: str) -> str:
 
 
 class LicenseModel:
-    """Class weights of each hash bucket, and the least probability of a finding."""
+    """Class weights of each known run of words and, in the last row, of the class itself; the least probability of a finding."""
 
-    def __init__(self, weights: np.ndarray, least_probability: float):
-        self.weights, self.least_probability = weights.astype(np.float32), least_probability
-        self.digest = zlib.crc32(self.weights.tobytes())
+    def __init__(self, vocabulary: dict[str, int], weights: np.ndarray, least_probability: float):
+        self.vocabulary, self.weights, self.least_probability = vocabulary, weights, least_probability
+        self.digest = zlib.crc32(weights.tobytes())
 
-    def probabilities(self, words: list[str]) -> np.ndarray:
-        buckets = inputs(words)
-        scores = self.weights[buckets].sum(axis=0) / np.sqrt(max(len(buckets), 1)) + self.weights[BUCKETS]
+    def inputs(self, words: list[str]) -> np.ndarray:
+        """Rows of the known runs of words."""
+        return np.array(sorted(self.vocabulary[r] for r in runs(words) if r in self.vocabulary), np.int64)
+
+    def probabilities(self, rows: np.ndarray) -> np.ndarray:
+        scores = self.weights[rows].sum(axis=0) / np.sqrt(max(len(rows), 1)) + self.weights[-1]
         shares = np.exp(scores - scores.max())
         return shares / shares.sum()
 
     def certainty(self, words: list[str]) -> np.ndarray:
-        """For each licence, how probable it is if the passage is either its notice or none."""
-        shares = self.probabilities(words)
+        """For each licence, how probable it is if the sentence is either its notice or none."""
+        shares = self.probabilities(self.inputs(words))
         return shares[1:] / (shares[1:] + shares[0])
 
 
-def template_variants(random: np.random.Generator, filler: list[str]) -> Iterator[tuple[list[str], int]]:
-    """Templates with words left out or put in, and the words of standard texts in disorder as unknown."""
+def variants(random: np.random.Generator, filler: list[str]) -> Iterator[tuple[list[str], int]]:
+    """Notices and counterexamples with words put in, notices also with words left out, and standard texts in disorder."""
+    def disturbed(words: list[str]) -> list[str]:
+        place = int(random.integers(0, len(words) + 1))
+        inside = [random.choice(filler)] if random.random() < 0.3 else []
+        before, after = (list(random.choice(filler, random.integers(0, 6))) for _ in range(2))
+        return [*before, *words[:place], *inside, *words[place:], *after]
+
     for family, templates in TEMPLATES.items():
         for template in templates:
-            words = passage_words(template)
-            for _ in range(-(-VARIANTS // len(templates))):
-                kept = [w for w in words if random.random() > 0.05] or words
-                added = list(random.choice(filler, random.integers(0, 4)))
-                yield (added + kept if random.random() < 0.5 else kept + added), FAMILIES.index(family)
-                if template in BODIES.get(family, ()):
+            words, is_standard_text = passage_words(template), template in BODIES.get(family, ())
+            for k in range(STANDARD_TEXT_VARIANTS if is_standard_text else -(-VARIANTS // len(templates))):
+                yield disturbed([w for w in words if "=" in w or random.random() > 0.05] or words), FAMILIES.index(family)
+                if is_standard_text and k % 4 == 0:
                     yield list(random.permutation(words + list(random.choice(filler, 3)))), 0
+    for text in COUNTEREXAMPLES:
+        for _ in range(COUNTEREXAMPLE_VARIANTS):
+            yield disturbed(passage_words(text)) if text not in SHORT_NAMES else passage_words(text), 0
+
+
+def may_be_notice(sentence: str) -> bool:
+    """Whether a corpus sentence names a licence or holds a standard text, so that it can't stand for ``unknown``."""
+    if not _SIGNS.search(sentence):
+        return False
+    named = any(name[0] not in SHORT_NAMES for name in _NAME.finditer(sentence))
+    return named or re.search("licen[cs]e", sentence, re.I) is not None or next(standard_texts(sentence), None) is not None
 
 
 def fit(sentences: list[str]) -> LicenseModel:
-    """Train on the templates against corpus sentences; a fifth of these calibrate the least probability."""
+    """Train on notices against counterexamples and corpus sentences; a fifth of the last two calibrates the least probability."""
     random = np.random.default_rng(0)
-    unknown = [words_of(s) for s in sentences if not any(True for find in (named_passages, standard_passages) for _ in find(s))]
-    filler = sorted({w for words in unknown[:200] for w in words}) or ["text"]
-    examples = [*template_variants(random, filler), *((w, 0) for k, w in enumerate(unknown) if k % 5)]
-    rows = [(inputs(words), label) for words, label in examples]
-    weights = np.zeros((BUCKETS + 1, len(FAMILIES)), np.float32)
-    model = LicenseModel(weights, 0.5)
+    unknown = [passage_words(s) for s in sentences if not may_be_notice(s)]
+    filler = sorted({w for words in unknown[:200] for w in words if "=" not in w}) or ["text"]
+    known = sorted({r for text in (*COUNTEREXAMPLES, *(t for texts in TEMPLATES.values() for t in texts)) for r in runs(passage_words(text))})
+    model = LicenseModel({r: k for k, r in enumerate(known)}, np.zeros((len(known) + 1, len(FAMILIES)), np.float32), 0.5)
+    made = list(variants(random, filler))
+    examples = made + [(words, 0) for words in unknown]
+    kept_out = {k for k in random.permutation(len(examples))[::5].tolist() if examples[k][1] == 0}
+    rows = [(model.inputs(words), label) for k, (words, label) in enumerate(examples) if k not in kept_out]
     for epoch in range(EPOCHS):
         for k in random.permutation(len(rows)):
-            buckets, label = rows[k]
-            scale = 1 / np.sqrt(max(len(buckets), 1))
-            scores = weights[buckets].sum(axis=0) * scale + weights[BUCKETS]
-            wrong = np.exp(scores - scores.max())
-            wrong /= wrong.sum()
+            inputs, label = rows[k]
+            wrong = model.probabilities(inputs)
             wrong[label] -= 1
-            weights[buckets] -= 0.5 / (1 + epoch) * scale * wrong
-            weights[BUCKETS] -= 0.05 / (1 + epoch) * wrong
-    model = LicenseModel(weights, 0.5)
-    best = [float(model.certainty(w).max()) for k, w in enumerate(unknown) if k % 5 == 0]
-    model.least_probability = max(0.5, float(np.quantile(best, 1 - FALSE_FINDINGS))) if best else 0.5
-    return model
+            model.weights[inputs] -= 2 / (1 + epoch) / np.sqrt(max(len(inputs), 1)) * wrong
+            model.weights[-1] -= 0.05 / (1 + epoch) * wrong
+    limits = [0.5]
+    for part, share in ((range(len(made)), FALSE_COUNTEREXAMPLES), (range(len(made), len(examples)), FALSE_FINDINGS)):
+        if best := [float(model.certainty(examples[k][0]).max()) for k in part if k in kept_out]:
+            limits.append(float(np.quantile(best, 1 - share)))
+    return LicenseModel(model.vocabulary, model.weights, max(limits))
 
 
 class _Scanner(ChunkCache):
@@ -314,23 +334,34 @@ class _Scanner(ChunkCache):
             start = end
 
     def paragraph_findings(self, text: str, start: int, end: int) -> Iterator[tuple[str, float, float, str]]:
-        paragraph = text[start:end]
-        cuts = [m.span() for m in _SENTENCE_END.finditer(paragraph)]
-        begins, ends = [0, *(b for _, b in cuts)], [*(a for a, _ in cuts), len(paragraph)]
-        seen = set()
-        for first, last, license, version, match in sorted([*named_passages(paragraph), *standard_passages(paragraph)]):
-            certainty = float(self.model.certainty(passage_words(paragraph[first:last]))[FAMILIES.index(license) - 1])
-            if certainty < self.model.least_probability:
+        """The notices of one paragraph, each licence and version once; a bare name adds nothing to one with a version."""
+        found: dict[str, tuple[float, float, str]] = {}
+        begin = start
+        for stop in [*(m.end() for m in _SENTENCE_END.finditer(text, start, end)), end]:
+            if _SIGNS.search(text, begin, stop):
+                for family, *rest in self.sentence_findings(text, begin, stop):
+                    found.setdefault(family, tuple(rest))
+            begin = stop
+        for family, rest in found.items():
+            if not any(re.fullmatch(re.escape(family) + r"-\d\.\d", other) for other in found):
+                yield family, *rest
+
+    def sentence_findings(self, text: str, start: int, end: int) -> Iterator[tuple[str, float, float, str]]:
+        sentence = text[start:end]
+        certainty = self.model.certainty(passage_words(sentence))
+        if certainty.max() < self.model.least_probability:
+            return
+        for first, last, license, version, match in sorted([*named_licenses(sentence), *standard_texts(sentence)]):
+            probability = float(certainty[FAMILIES.index(license) - 1])
+            if probability < self.model.least_probability:
                 continue
-            if license == "bsd-3-clause" and _BSD_START.match(paragraph, first):
-                following = _BSD_START.search(text, start + last)
-                license = bsd_kind(text[start + last:following.start() if following else len(text)][:BSD_CONDITIONS])
-            family = license + (f"-{float(version)}" if version else "")
-            # Whole sentences, or whole lines where these are shorter.
-            span = begins[bisect_right(begins, first) - 1], ends[bisect_left(ends, last)]
-            if (family, span) not in seen:
-                seen.add((family, span))
-                yield family, certainty, match, paragraph[slice(*span)].strip()
+            if license == "bsd-3-clause" and _BSD_START.match(sentence, first):
+                following = _BSD_END.search(text, start + last)
+                license = bsd_kind(text[start + last:following.start() if following else len(text)])
+            # The lines that hold the name or standard text.
+            line, line_end = sentence.rfind("\n", 0, first) + 1, sentence.find("\n", last)
+            yield (license + (f"-{float(version)}" if version else ""), probability, match,
+                   sentence[line:line_end if line_end >= 0 else len(sentence)].strip())
 
     def scan(self, texts: list[str]) -> list[list[tuple[str, float, float, str]]]:
         """The findings of each text in order."""
@@ -361,8 +392,10 @@ def findings_column(text: Column, model: LicenseModel) -> Column:
 
 def train(documents: DataFrame) -> LicenseModel:
     """Fit with sentences of at most ``UNKNOWN_DOCUMENTS`` documents, picked by a hash of their ids, as unknown."""
-    sample = (documents.select("doc_id", "text").where(F.length("text") > 0)
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(UNKNOWN_DOCUMENTS).toPandas())
-    sentences = [s for text in sample["text"] for s in _SENTENCE_END.split(text) if s.strip()]
-    picked = np.random.default_rng(0).permutation(len(sentences))[:UNKNOWN_SENTENCES]
-    return fit([sentences[k] for k in picked])
+    texts = documents.select("doc_id", "text").where("doc_id is not null and text <> ''")
+    # Only ids are sorted; then one text of each comes to the driver.
+    picked = texts.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(UNKNOWN_DOCUMENTS)
+    sample = texts.join(F.broadcast(picked), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text")).toPandas()
+    sentences = [s for text in sample.sort_values("doc_id")["text"] for s in _SENTENCE_END.split(text) if s.strip()]
+    order = np.random.default_rng(0).permutation(len(sentences))[:UNKNOWN_SENTENCES]
+    return fit([sentences[k] for k in order])

@@ -111,5 +111,28 @@ def test_standard_reworded_and_wrapped_notices():
     texts = [f"{sentence(choose)}\n\n{notice}\n\n{sentence(choose)}" for notice in NOTICES.values()]
     assert [[family for family, *_ in found] for found in scanner.scan(texts)] == [[family] for family in NOTICES]
     mentions = ["He compared the MIT License with others in a long talk about the history of software and the law.",
-                "She studied at MIT under a scholarship.", "MIT!!"]
-    assert scanner.scan(mentions) == [[], [], []]
+                "She studied at MIT under a scholarship.", "MIT!!", "This code is not licensed under the MIT License.",
+                "There was a long debate on the GNU General Public License in parliament.",
+                "This library is not currently released under the Apache License, Version 2.0."]
+    assert scanner.scan(mentions) == [[] for _ in mentions]
+
+
+def test_notices_in_long_sentences_and_with_long_conditions():
+    choose = random.Random(10)
+    scanner = license_scan._Scanner(license_scan.fit([sentence(choose) for _ in range(300)]))
+    words = sentence(choose).rstrip(".")
+    far = f"Released under, {' '.join([words] * 10)}, the MIT License."
+    conditions = NOTICES["bsd-2-clause"].replace("copyright notice.", f"copyright notice. {sentence(choose) * 40}", 1)
+    four = conditions + "\n\n3. All advertising materials must display this sentence.\n\nThis software is provided as is."
+    texts = [far, conditions, four, four + "\n\n" + NOTICES["bsd-2-clause"]]
+    assert [[family for family, *_ in found] for found in scanner.scan(texts)] == [
+        ["mit"], ["bsd-2-clause"], ["bsd-4-clause"], ["bsd-4-clause", "bsd-2-clause"]]
+
+
+def test_license_classifier_is_trained_on_one_text_for_each_id(spark):
+    choose = random.Random(11)
+    rows = [(k % 20, sentence(choose)) for k in range(60)] + [(None, "x"), (99, None), (98, "")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    model = license_scan.train(documents)
+    assert model.digest == license_scan.train(documents.repartition(5)).digest
+    assert license_scan._Scanner(license_scan.train(documents.where("false"))).scan(["Released under the MIT License."])[0][0][0] == "mit"
