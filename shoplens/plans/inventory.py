@@ -288,3 +288,27 @@ def replenishment_plan(snapshots: DataFrame, products: DataFrame) -> DataFrame:
         F.coalesce("base_units", F.lit(0.0)).alias("base_units"), "season_index", "is_slow",
         (F.coalesce("base_units", F.lit(0.0)) * F.col("season_index") * F.when(F.col("is_slow"), 0.5).otherwise(1.0))
         .alias("purchase_units"))
+
+
+def stockout_lost_sales(snapshots: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales missed per category and month while products were out of stock.
+
+    A product with some stockout days is taken to sell as fast on them as on the
+    month's other days. Months without any day in stock can't be measured and
+    are only counted. Snapshots of unknown products are dropped.
+    """
+    days = F.day(F.last_day(F.make_date("year", "month", F.lit(1))))
+    out = F.col("stockout_days")
+    lost = F.when((out >= 1) & (out < days), F.col("units_sold") * out / (days - out))
+    priced = snapshots.join(products.select("product_id", "price"), "product_id").withColumn("lost", lost)
+    lost_value = F.col("lost") * F.col("price")
+
+    def total(value: F.Column) -> F.Column:
+        return F.coalesce(F.sum(value), F.lit(0.0))
+
+    monthly = priced.groupBy("category", "year", "month").agg(
+        total(F.col("units_sold") * F.col("price")).alias("sold_revenue"), total(F.col("lost")).alias("lost_units"),
+        total(lost_value).alias("lost_revenue"), total(F.when(F.col("overstock_flag") == 1, lost_value)).alias("phantom_revenue"),
+        F.count_if(out >= days).alias("unmeasured"))
+    both = F.col("sold_revenue") + F.col("lost_revenue")
+    return monthly.withColumn("lost_pct", F.when(both != 0, 100.0 * F.col("lost_revenue") / both))

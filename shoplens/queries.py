@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import (audit, backtest, campaigns, customers, explain, features, forecast, inventory, models, pricing, profit,
-                    questions, reports, seasonality, stores, traffic)
+from .plans import (audit, backtest, campaigns, customers, explain, features, forecast, inventory, models, orders, pricing,
+                    profit, questions, reports, seasonality, stores, traffic)
 from .session import work_path
 from .sources import cleaning, ingest
 from .sources.tables import Tables, files_state, write_table
@@ -101,9 +101,9 @@ def table_profile(spark: SparkSession, root: str) -> DataFrame:
 def data_quality_audit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Count broken links and impossible values in the raw tables; writes the rows concerned to ``out``."""
     t = _t(spark, root)
-    orders = _current_orders(t, "customer_id", "order_date", "zip").checkpoint()
+    current = _current_orders(t, "customer_id", "order_date", "zip").checkpoint()
     return audit.data_quality_audit(
-        audit.RawTables(orders, t.order_lines, t.order_returns, t.order_payments, t.customers, t.products, t.zip_regions,
+        audit.RawTables(current, t.order_lines, t.order_returns, t.order_payments, t.customers, t.products, t.zip_regions,
                         _snapshots(t)), out or work_path(spark, "data_quality_audit"))
 
 
@@ -145,11 +145,34 @@ def campaign_payback(spark: SparkSession, root: str) -> DataFrame:
     return campaigns.campaign_payback(t.promotions, _delivered_lines(t), _delivered_order_values(t))
 
 
+def promo_rule_audit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Count discounts given against a campaign's own terms; writes the lines concerned to ``out``."""
+    t = _t(spark, root)
+    broken = campaigns.broken_promo_rules(_typed_lines(t), _current_orders(t, "order_date", "order_status"), t.products, t.promotions)
+    return campaigns.promo_rule_audit(broken, out or work_path(spark, "promo_rule_audit"))
+
+
 def price_response(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return pricing.price_response(_delivered_lines(t), t.products)
 
 
+# --- whole orders -----------------------------------------------------------
+
+def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return orders.payment_reconciliation(_current_orders(t, "order_status"), _typed_lines(t), t.order_payments, t.order_returns)
+
+
+def revenue_completeness(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return orders.revenue_completeness(t.shop_orders, _typed_lines(t))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return orders.products_bought_together(_delivered_lines(_t(spark, root)))
+
+
 # --- business questions -----------------------------------------------------
 
 def median_order_gap(spark: SparkSession, root: str) -> DataFrame:
@@ -279,6 +302,11 @@ def stock_audit_flags(spark: SparkSession, root: str) -> DataFrame:
     return inventory.stock_audit_flags(_snapshots(_t(spark, root), inventory.needs_audit()))
 
 
+def stockout_lost_sales(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return inventory.stockout_lost_sales(_snapshots(t), t.products)
+
+
 def replenishment_plan(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return inventory.replenishment_plan(_snapshots(t), t.products)
