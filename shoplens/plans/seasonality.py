@@ -5,6 +5,7 @@ the key is a store id for store ledgers or a category for sales built from
 order lines. Everything is computed for all keys at once: factor tables are
 keyed by the series key, and every window is partitioned by key and year or
 measure, so its size is bounded by the calendar, never by the data volume.
+Years and the decay may be columns of the key where it is a struct.
 
 ``norm`` is a value over the mean of its key, measure and calendar year. The
 lunar new year (Tet) offset of a day is counted from the holiday of the day's
@@ -66,7 +67,7 @@ def with_norm(long: DataFrame, key: str) -> DataFrame:
     return long.withColumn("norm", F.try_divide(F.col("value"), mean))
 
 
-def annual_growth(series: DataFrame, key: str, base_year: int = 2022, periods: int = 10,
+def annual_growth(series: DataFrame, key: str, base_year: int | F.Column = 2022, periods: int | F.Column = 10,
                   measures=MEASURES) -> DataFrame:
     """Per key and measure: compound yearly growth and the base-year daily level.
 
@@ -92,7 +93,7 @@ def _wmean(x: F.Column, w: str = "w") -> F.Column:
     return F.try_divide(F.sum(x * F.col(w)), F.sum(F.when(x.isNotNull(), F.col(w))))
 
 
-def anchor_seasonal_factors(series: DataFrame, holidays: DataFrame, key: str, decay: float = 0.9,
+def anchor_seasonal_factors(series: DataFrame, holidays: DataFrame, key: str, decay: float | F.Column = 0.9,
                             window: tuple[int, int] = (-20, 20), measures=MEASURES) -> DataFrame:
     """Decay-weighted weekday, Tet-offset and month-day factors per key and measure.
 
@@ -128,7 +129,7 @@ def anchor_seasonal_factors(series: DataFrame, holidays: DataFrame, key: str, de
 
 
 def anchor_forecast(horizon: DataFrame, growth: DataFrame, factors: DataFrame, holidays: DataFrame,
-                    key: str, uplift: float = 1.12, base_year: int = 2022) -> DataFrame:
+                    key: str, uplift: float = 1.12, base_year: int | F.Column = 2022) -> DataFrame:
     """Model-free forecast per key and horizon day.
 
     anchor = base_daily * (growth * uplift) ^ (year - base_year) * weekday

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .plans import (audit, backtest, campaigns, customers, explain, features, forecast, inventory, models, orders, pricing,
-                    profit, questions, reports, seasonality, stores, traffic)
+                    profit, questions, reports, seasonality, stores, traffic, tuning)
 from .session import work_path
 from .sources import cleaning, ingest
 from .sources.tables import Tables, files_state, write_table
@@ -425,6 +425,11 @@ def anchor_forecast(spark: SparkSession, root: str) -> DataFrame:
         seasonality.anchor_seasonal_factors(series, t.holiday_calendar, STORE), t.holiday_calendar, STORE)
 
 
+def anchor_tuning(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return tuning.anchor_tuning(_store_series(t), t.holiday_calendar, STORE)
+
+
 def feature_seasonal_factors(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return seasonality.feature_seasonal_factors(_store_series(t), t.holiday_calendar, STORE)
