@@ -1,5 +1,7 @@
 """Boosted trees: early stopping, missing values and independence of the number of tasks."""
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -64,3 +66,10 @@ def test_constant_label_and_no_holdout(spark):
     assert model.n_trees == 5 and np.allclose(model.predict(np.array([[1.0], [np.nan]])), 2.0)
     with pytest.raises(ValueError):
         boosting.fit(df.where("id < 0"), "y", "held", ["id"], boosting.Settings())
+
+
+def test_tasks_add_up_many_times_a_second(rows):
+    """Forty trees over three tasks need some 200 sums; at one a second they took minutes."""
+    started = time.perf_counter()
+    boosting.fit(rows, "y", "held", ["id"], boosting.Settings(n_trees=40), rows_per_task=300)
+    assert time.perf_counter() - started < 60
