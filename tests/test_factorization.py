@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import FMRegressor
 
 from shoplens.operators import factorization
 
@@ -36,3 +37,11 @@ def test_gradient_is_the_slope_of_the_error():
     slopes = [(((model(w + d).predict(x) - y) ** 2).sum() - ((model(w - d).predict(x) - y) ** 2).sum()) / 4e-5
               for d in 1e-5 * np.eye(10)]
     assert np.allclose(model(w).gradient(x, y), slopes, rtol=1e-4, atol=1e-4)
+
+
+def test_same_model_as_spark_ml(rows):
+    model = factorization.fit(rows, "y", ["id"], factorization.Settings(size=4, steps=30))
+    own = FMRegressor(featuresCol="dense_x", labelCol="y", factorSize=4, stepSize=0.01, maxIter=30, solver="adamW",
+                      regParam=1e-4, tol=0.0, seed=42).fit(rows)
+    assert model.bias == pytest.approx(own.intercept)
+    assert np.allclose(model.weights, np.column_stack([own.linear.toArray(), own.factors.toArray()]), atol=1e-9)
