@@ -73,3 +73,32 @@ def test_tasks_add_up_many_times_a_second(rows):
     started = time.perf_counter()
     boosting.fit(rows, "y", "held", ["id"], boosting.Settings(n_trees=40), rows_per_task=300)
     assert time.perf_counter() - started < 60
+
+
+def test_many_rows_take_few_passes(monkeypatch):
+    """Features of one day are added up together, and of a split node only the smaller half; the trees stay the same."""
+    rng = np.random.default_rng(5)
+    n, bincount, added = 100_000, np.bincount, []
+    day = rng.integers(0, 2000, n)
+    codes = np.stack([rng.integers(0, 64, 2000)[day] for _ in range(8)] + [rng.integers(0, 64, n) for _ in range(2)], axis=1)
+    y = np.sin(codes[:, 0] / 9) + codes[:, 8] / 64 * codes[:, 3] / 64 + 0.1 * rng.standard_normal(n)
+
+    def counted(cells, *args, **kwargs):
+        added.append(len(cells))
+        return bincount(cells, *args, **kwargs)
+
+    def trees():
+        added.clear()
+        grown = list(boosting.grow(codes.astype(np.uint8), y, day % 10 == 0, [np.arange(63.0)] * 10,
+                                   boosting.Settings(n_trees=5), lambda sums: sums))
+        return grown, sum(added)
+
+    monkeypatch.setattr(np, "bincount", counted)
+    fast, few = trees()
+    assert few < 5 * 5 * 10 * n  # half of what one pass a feature, level and tree takes for sums and counts
+    monkeypatch.setattr(boosting, "MANY_ROWS", n + 1)
+    plain, many = trees()
+    assert few < many / 3
+    assert [t["feature"] for t in fast] == [t["feature"] for t in plain]
+    assert [t["threshold"] for t in fast] == [t["threshold"] for t in plain]
+    assert np.allclose([t["leaf"] for t in fast], [t["leaf"] for t in plain])
