@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators import boosting
+from shoplens.operators.task_sums import task_count
 
 
 @pytest.fixture(scope="module")
@@ -102,3 +103,51 @@ def test_many_rows_take_few_passes(monkeypatch):
     assert [t["feature"] for t in fast] == [t["feature"] for t in plain]
     assert [t["threshold"] for t in fast] == [t["threshold"] for t in plain]
     assert np.allclose([t["leaf"] for t in fast], [t["leaf"] for t in plain])
+
+
+def test_rows_are_counted_once_for_all_first_splits(monkeypatch):
+    """Every tree starts from the same rows, so a new tree adds up only their residuals."""
+    rng = np.random.default_rng(6)
+    n, bincount, counted = 2000, np.bincount, []
+    codes, y = rng.integers(0, 64, (n, 3)).astype(np.uint8), rng.random(n)
+
+    def watched(cells, weights=None, minlength=0):
+        counted.append(len(cells) if weights is None else 0)
+        return bincount(cells, weights, minlength)
+
+    def rows_counted(n_trees):
+        counted.clear()
+        settings = boosting.Settings(n_trees=n_trees, max_depth=1)
+        list(boosting.grow(codes, y, np.zeros(n, bool), [np.arange(63.0)] * 3, settings, lambda sums: sums))
+        return sum(counted)
+
+    monkeypatch.setattr(np, "bincount", watched)
+    assert rows_counted(5) == rows_counted(1) > 0
+
+
+def test_models_trained_side_by_side_share_the_cores(rows):
+    """900 rows on four cores: a task gets no more rows than allowed, even where that takes all cores."""
+    assert [task_count(rows, 100, fits) for fits in (1, 2, 3, 6)] == [4, 2, 1, 1]
+    assert task_count(rows, 500) == 2
+    assert task_count(rows, 100, 6, most_rows=300) == 3
+
+
+def test_scores_follow_each_tree_from_its_root():
+    """Trees of random splits, some without one, score as a walk down every tree does."""
+    rng = np.random.default_rng(7)
+    feature, threshold = rng.integers(0, 4, (30, 31)), rng.integers(0, 10, (30, 31)) / 10
+    threshold[rng.random((30, 31)) < 0.2] = np.inf
+    model = boosting.BoostedTrees(0.5, feature, threshold, rng.random((30, 32)), np.zeros(4))
+    x = rng.integers(0, 11, (200, 4)) / 10
+    x[::5, 1] = np.nan
+    expected = []
+    for row in np.where(np.isnan(x), np.inf, x):
+        score = 0.5
+        for tree in range(30):
+            node = 0
+            while node < 31:
+                node = 2 * node + 1 + (row[feature[tree, node]] > threshold[tree, node])
+            score += model.leaf[tree, node - 31]
+        expected.append(score)
+    assert np.array_equal(model.predict(x), expected)
+    assert len(model.predict(x[:0])) == 0
