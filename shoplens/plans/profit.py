@@ -152,18 +152,15 @@ def discount_on_below_cost_lines(lines: DataFrame) -> DataFrame:
 def daily_sales_series(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Daily revenue and cost of delivered lines per product category.
 
-    Lines are reduced per (product, date) before the product join, so the
-    best seller is combined map-side; lines of unknown products are dropped.
+    Lines take their category first, so that each task sends on one row per
+    category and day; products times days may be more than there are lines. Lines
+    of unknown products are dropped.
     """
-    per_product = lines.groupBy("product_id", "order_date").agg(
-        F.sum(line_amount()).alias("rev"), F.count(F.lit(1)).alias("n"),
-        F.sum(F.col("cogs") * F.col("quantity")).alias("cost"))
-    joined = per_product.join(products.select("product_id", "category"), "product_id", "inner")
-    t = joined.groupBy("category", F.col("order_date").alias("date")).agg(
-        F.coalesce(F.sum("rev"), F.lit(0.0)).alias("revenue"),
-        F.coalesce(F.sum("cost"), F.lit(0.0)).alias("cogs"),
-        F.sum("n").cast("bigint").alias("line_count"))
-    return t
+    joined = lines.join(products.select("product_id", "category"), "product_id", "inner")
+    return joined.groupBy("category", F.col("order_date").alias("date")).agg(
+        F.coalesce(F.sum(line_amount()), F.lit(0.0)).alias("revenue"),
+        F.coalesce(F.sum(F.col("cogs") * F.col("quantity")), F.lit(0.0)).alias("cogs"),
+        F.count(F.lit(1)).alias("line_count"))
 
 
 def promo_block_candidates(lines: DataFrame, promotions: DataFrame) -> DataFrame:
