@@ -151,3 +151,33 @@ def test_scores_follow_each_tree_from_its_root():
         expected.append(score)
     assert np.array_equal(model.predict(x), expected)
     assert len(model.predict(x[:0])) == 0
+
+
+def test_a_new_tree_takes_its_first_sums_from_the_tree_before(monkeypatch):
+    """All rows' residuals are added up once; each tree then lowers them by what its leaves predict."""
+    rng = np.random.default_rng(8)
+    n, bincount, weighted = 60_000, np.bincount, []
+    codes, y = rng.integers(0, 64, (n, 3)).astype(np.uint8), rng.random(n)
+
+    def watched(cells, weights=None, minlength=0):
+        weighted.append(len(cells) if weights is not None and len(cells) > 2 * boosting.CELLS else 0)
+        return bincount(cells, weights, minlength)
+
+    def rows_weighted(n_trees):
+        weighted.clear()
+        settings = boosting.Settings(n_trees=n_trees, max_depth=1)
+        list(boosting.grow(codes, y, np.zeros(n, bool), [np.arange(63.0)] * 3, settings, lambda sums: sums))
+        return sum(weighted)
+
+    monkeypatch.setattr(np, "bincount", watched)
+    assert rows_weighted(5) == rows_weighted(1) > 0
+
+
+def test_features_of_one_day_share_a_bundle_wherever_they_stand():
+    """A feature that would fill the bundle of the calendar features early is put elsewhere."""
+    rng = np.random.default_rng(9)
+    day = rng.integers(0, 2000, 50_000)
+    calendar = rng.integers(0, 64, (3, 2000))[:, day]
+    codes = np.stack([calendar[0], rng.integers(0, 40, len(day)), *calendar[1:], rng.integers(0, 64, len(day))])
+    assert len(boosting.bundles(codes)) == 3
+    assert len(boosting.bundles(codes, order=boosting.bundling_order(codes))) == 2
