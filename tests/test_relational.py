@@ -41,6 +41,15 @@ def test_lookup_offset_exact_days(spark):
     assert got == {8: (3.0, 9.0), 9: (1.0, 1.0)}
 
 
+def test_lookup_offset_deals_rows_once(spark):
+    """Lags come from windows over one key's days, not from a join with a row for every lag; a null key finds nothing."""
+    days = spark.createDataFrame([(1, dt.date(2022, 1, 8)), (1, dt.date(2022, 1, 8)), (None, dt.date(2022, 1, 8))], "k int, date date")
+    vals = spark.createDataFrame([(1, dt.date(2022, 1, 7), 9.0), (None, dt.date(2022, 1, 7), 5.0)], "k int, date date, v double")
+    found = R.lookup_offset(days, vals, ["k"], "date", [1, 2], ["v"], default=1.0)
+    assert "Join" not in found._jdf.queryExecution().toString()
+    assert {(r.k, r.v_lag_1, r.v_lag_2) for r in found.collect()} == {(1, 9.0, 1.0), (None, 1.0, 1.0)} and found.count() == 2
+
+
 def test_exists_in_range_and_map_values(spark):
     days = spark.createDataFrame([(dt.date(2022, 1, d),) for d in (1, 5, 10)], "date date")
     ranges = spark.createDataFrame([(dt.date(2022, 1, 4), dt.date(2022, 1, 5)), (dt.date(2022, 1, 10), dt.date(2022, 1, 10))],
